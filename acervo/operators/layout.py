@@ -1,0 +1,29 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SLOT = "_slot"
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an under-split input over all cores before CPU-heavy work.
+
+    Tokenizing and parsing cost far more than reading, so a scan that yields
+    fewer splits than the session has cores (a small file with one row group)
+    would leave cores idle.  A large input already has many splits and passes
+    through unchanged, without a shuffle.
+
+    When it does redistribute, the result carries a ``_slot`` column (the
+    partition id).  Being non-deterministic it stops Catalyst from pushing
+    the later per-row filters below the redistribution, where they would run
+    in the few scan tasks again.  Callers keep ``_slot`` until after their
+    filter.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df.withColumn(SLOT, F.lit(0))
+    return df.repartition(target).withColumn(SLOT, F.spark_partition_id())
