@@ -24,6 +24,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if _split_count(df) >= target:
         return df.withColumn(SLOT, F.lit(0))
     return df.repartition(target).withColumn(SLOT, F.spark_partition_id())
+
+
+_SPLITS: dict[int, int] = {}
+
+
+def _split_count(df: DataFrame) -> int:
+    """Number of input splits, remembered per analysed plan (planning a scan lists files)."""
+    key = df.semanticHash()
+    if key not in _SPLITS:
+        _SPLITS[key] = df.rdd.getNumPartitions()
+    return _SPLITS[key]

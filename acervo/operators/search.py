@@ -366,7 +366,7 @@ def any_of(*words: str, fields=None) -> Query:
 @dataclass
 class _Env:
     query: Query
-    stats: Column | None = None
+    stats: dict | None = None
 
     def __post_init__(self) -> None:
         specs: dict[str, list[tuple[str, str]]] = {}
@@ -406,9 +406,9 @@ class _Env:
 
     def weight(self, leaf: Leaf, i: int) -> Column:
         assert self.stats is not None
-        n_docs = self.stats["_n_docs"]
-        avgdl = self.stats["_avgdl"]
-        n = self.stats[f"_n_{leaf.key}_{i}"]
+        n_docs = F.lit(float(self.stats["_n_docs"]))
+        avgdl = F.lit(float(self.stats["_avgdl"] or 0.0))
+        n = F.lit(float(self.stats[f"_n_{leaf.key}_{i}"]))
         idf = F.log((n_docs - n + F.lit(0.5)) / (n + F.lit(0.5)))
         idf = F.when(idf <= 0, F.lit(IDF_FLOOR)).otherwise(idf)
         f = self.unit_col(leaf, i).cast("double")
@@ -467,17 +467,20 @@ def ranked_matches(decisions: DataFrame, query: Query, *, judge=None, klass=None
     """Matching decisions with their BM25 ``rank`` (lower is better).
 
     The statistics always cover the whole corpus: filters narrow the result,
-    never N, n or the mean length.
+    never N, n or the mean length.  They are one aggregate row (decision count,
+    mean length and one document frequency per unit), computed first by a
+    map-side partial aggregation and then used as constants, so the ranking
+    pass is a plain filter and projection that keeps metadata filters pushed
+    down to the scan.
     """
     _check(query)
     all_units, env = _with_units(tokenized(decisions, ("id",)), query, ("id",))
-    stats = corpus_statistics(all_units, query)
-    # One scalar subquery holding every statistic; Spark runs it once and reuses it.
-    env.stats = stats.select(F.struct(*stats.columns)).scalar()
-    cond = decision_filter(judge, klass, since)
-    base = decisions.where(cond) if cond is not None else decisions
+    env.stats = corpus_statistics(all_units, query).first().asDict()
+    cond = query.match(env) & (F.col(SLOT) >= 0)
+    filters = decision_filter(judge, klass, since)
+    base = decisions.where(filters) if filters is not None else decisions
     units_df, _ = _with_units(tokenized(base, keep), query, keep)
-    hits = units_df.where(query.match(env) & (F.col(SLOT) >= 0))
+    hits = units_df.where(cond)
     return hits.select(*keep, (-query.contribution(env)).alias("rank"))
 
 
