@@ -24,6 +24,7 @@ stop that left the store half updated, gives the same store.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,9 @@ from acervo.sources import landed as L
 
 MISSING_FILE = "missing_file"
 
+# Load time recorded in the ledger by the jobs registered here.
+RUN_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+
 
 # --- record normalisation ------------------------------------------------------
 

@@ -46,9 +46,10 @@ def list_to_json(spark, folder) -> DataFrame:
                                           "acordaos_similares")
 
 
-def schema_evolve(stored: DataFrame) -> DataFrame:
-    """Stored rows of mixed layouts brought to the current 22-column layout."""
-    return IG.evolve_schema(stored)
+def read_store_any_layout(spark, path: str) -> DataFrame:
+    """A stored decision folder whose files may mix the older 20-column and the current layout,
+    in the current 22-column layout (older rows get NULL in the later columns)."""
+    return IG.evolve_schema(spark.read.option("mergeSchema", "true").parquet(path))
 
 
 def read_store(spark, folder) -> DataFrame:
