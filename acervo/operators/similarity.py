@@ -36,8 +36,13 @@ def shingle_sets(decisions: DataFrame, width: int = 5, column: str = "ementa") -
     """(id, shingles): distinct ``width``-token shingles of one field; short texts left out."""
     t = tokens(F.col(column))
     base = spread(decisions.select("id", column)).select("id", t.alias("_t")).drop("_slot")
-    grams = F.transform(F.sequence(F.lit(0), F.size("_t") - width),
-                        lambda i: F.array_join(F.slice(F.col("_t"), i + 1, width), " "))
+    # Zip the token array with its shifted copies: element i holds tokens i .. i+width-1.
+    # No lambda refers to the token column itself, so it is computed once per row.
+    shifted = [F.col("_t")] + [F.slice(F.col("_t"), k + 1, F.greatest(F.size("_t") - k, F.lit(1)))
+                               for k in range(1, width)]
+    zipped = F.arrays_zip(*[c.alias(f"t{k}") for k, c in enumerate(shifted)])
+    full = F.filter(zipped, lambda z: z[f"t{width - 1}"].isNotNull())
+    grams = F.transform(full, lambda z: F.concat_ws(" ", *[z[f"t{k}"] for k in range(width)]))
     return base.where(F.size("_t") >= width).select("id", F.array_sort(F.array_distinct(grams)).alias("shingles"))
 
 
