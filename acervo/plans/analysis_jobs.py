@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from acervo.operators.classify import fill_standard_class
+from acervo.operators.graph import citation_rank, connected_clusters
 from acervo.operators.similarity import near_duplicates
 from acervo.sources.tables import read_decisions
 
@@ -17,3 +18,13 @@ def near_duplicate_ementas(spark, folder, threshold: float = 0.8) -> DataFrame:
 def standard_class_fill(spark, folder) -> DataFrame:
     """Predicted standardised class for decisions stored without one."""
     return fill_standard_class(read_decisions(spark, folder))
+
+
+def similar_case_clusters(spark, folder) -> DataFrame:
+    """Clusters of stored decisions connected through their similar-case lists."""
+    return connected_clusters(read_decisions(spark, folder))
+
+
+def similar_case_rank(spark, folder) -> DataFrame:
+    """Stored decisions with how often they are listed as similar and their transitive (PageRank) score."""
+    return citation_rank(read_decisions(spark, folder))
