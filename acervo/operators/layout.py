@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SLOT = "_slot"
 
+# Inputs up to this size that had to be spread are kept in memory for the session.
+SMALL_INPUT_BYTES = 1 << 30
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin an under-split input over all cores before CPU-heavy work.
@@ -14,27 +17,47 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Tokenizing and parsing cost far more than reading, so a scan that yields
     fewer splits than the session has cores (a small file with one row group)
     would leave cores idle.  A large input already has many splits and passes
-    through unchanged, without a shuffle.
+    through unchanged, without a shuffle, so its filters still reach the scan.
+
+    When it does redistribute a small input (at most ``SMALL_INPUT_BYTES`` of
+    files), the redistributed copy is cached: later jobs of the session that
+    read the same table reuse it instead of scanning and shuffling again.
 
-    When it does redistribute, the result carries a ``_slot`` column (the
-    partition id).  Being non-deterministic it stops Catalyst from pushing
-    the later per-row filters below the redistribution, where they would run
-    in the few scan tasks again.  Callers keep ``_slot`` until after their
-    filter.
+    The result carries a ``_slot`` column.  After a redistribution it is the
+    partition id; being non-deterministic it stops Catalyst from pushing
+    per-row filters below the redistribution, where they would run in the few
+    scan tasks again.  Callers keep ``_slot`` until after their filter.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if _split_count(df) >= target:
+    splits, size = _input_shape(df)
+    if splits >= target:
         return df.withColumn(SLOT, F.lit(0))
-    return df.repartition(target).withColumn(SLOT, F.spark_partition_id())
+    out = df.repartition(target)
+    if size is not None and size <= SMALL_INPUT_BYTES:
+        out = out.cache()
+    return out.withColumn(SLOT, F.spark_partition_id())
 
 
-_SPLITS: dict[int, int] = {}
+_SHAPES: dict[int, tuple[int, int | None]] = {}
 
 
-def _split_count(df: DataFrame) -> int:
-    """Number of input splits, remembered per analysed plan (planning a scan lists files)."""
+def _input_shape(df: DataFrame) -> tuple[int, int | None]:
+    """(input splits, input bytes) remembered per analysed plan; bytes None when unknown."""
     key = df.semanticHash()
-    if key not in _SPLITS:
-        _SPLITS[key] = df.rdd.getNumPartitions()
-    return _SPLITS[key]
+    if key not in _SHAPES:
+        _SHAPES[key] = (df.rdd.getNumPartitions(), _input_bytes(df))
+    return _SHAPES[key]
+
+
+def _input_bytes(df: DataFrame) -> int | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total

@@ -58,20 +58,24 @@ def _tok(field_name: str) -> str:
 # (token, position) pairs that satisfy some spec of the query; all unit
 # arithmetic then works on these short per-spec position arrays.  No lambda
 # refers to a column from outside, so nothing is re-evaluated per element.
+#
+# The expressions are written as SQL text and parsed once per column: query
+# words are folded tokens (letters, digits and private-use characters only),
+# so they are always safe inside single quotes.
 
-def _spec_pred(spec):
+def _spec_sql(spec, var: str) -> str:
     kind, w = spec
     if kind == "p":
-        return lambda x: x.startswith(w)
-    return lambda x: x == F.lit(w)
+        return f"startswith({var}, '{w}')"
+    return f"{var} = '{w}'"
 
 
 def _phrase_specs(words: tuple[str, ...], last_is_prefix: bool) -> list[tuple[str, str]]:
     return [("p" if (last_is_prefix and j == len(words) - 1) else "t", w) for j, w in enumerate(words)]
 
 
-def _back_by(offset: int):
-    return lambda q: q - F.lit(offset)
+def _sum_sql(parts: list[str]) -> str:
+    return "(" + " + ".join(parts) + ")"
 
 
 # ---------------------------------------------------------------------------
@@ -103,14 +107,6 @@ class Query:
         raise NotImplementedError
 
 
-@dataclass(frozen=True)
-class Unit:
-    """One ranked unit: its occurrence count and its presence count per decision."""
-
-    score_count: Column
-    presence_count: Column
-
-
 class Leaf(Query):
     fields: tuple[str, ...] | None
 
@@ -126,7 +122,8 @@ class Leaf(Query):
     def n_units(self) -> int:
         return 1
 
-    def units(self, env: "_Env") -> list[Unit]:
+    def units(self, env: "_Env") -> list[tuple[str, str]]:
+        """(occurrence count, presence count) per unit, as SQL expressions."""
         raise NotImplementedError
 
     def leaves(self) -> list["Leaf"]:
@@ -162,8 +159,8 @@ class Term(Leaf):
         return [("t", self.word)]
 
     def units(self, env):
-        c = _sum([F.size(env.positions(f, ("t", self.word))) for f in self.field_names()])
-        return [Unit(c, c)]
+        c = _sum_sql([f"size({env.positions(f, ('t', self.word))})" for f in self.field_names()])
+        return [(c, c)]
 
 
 class Prefix(Leaf):
@@ -179,8 +176,8 @@ class Prefix(Leaf):
         return [("p", self.stem)]
 
     def units(self, env):
-        c = _sum([F.size(env.positions(f, ("p", self.stem))) for f in self.field_names()])
-        return [Unit(c, c)]
+        c = _sum_sql([f"size({env.positions(f, ('p', self.stem))})" for f in self.field_names()])
+        return [(c, c)]
 
 
 class Phrase(Leaf):
@@ -198,21 +195,21 @@ class Phrase(Leaf):
     def specs(self):
         return _phrase_specs(self.words, self.prefix_last)
 
-    def starts(self, env, field_name: str) -> Column:
+    def starts(self, env, field_name: str) -> str:
         specs = self.specs()
         starts = env.positions(field_name, specs[0])
         for j in range(1, len(specs)):
-            starts = F.array_intersect(starts, F.transform(env.positions(field_name, specs[j]), _back_by(j)))
+            starts = f"array_intersect({starts}, transform({env.positions(field_name, specs[j])}, q -> q - {j}))"
         return starts
 
-    def field_count(self, env, field_name: str) -> Column:
+    def field_count(self, env, field_name: str) -> str:
         if self.initial:
-            return F.array_contains(self.starts(env, field_name), 0).cast("int")
-        return F.size(self.starts(env, field_name))
+            return f"cast(array_contains({self.starts(env, field_name)}, 0) as int)"
+        return f"size({self.starts(env, field_name)})"
 
     def units(self, env):
-        c = _sum([self.field_count(env, f) for f in self.field_names()])
-        return [Unit(c, c)]
+        c = _sum_sql([self.field_count(env, f) for f in self.field_names()])
+        return [(c, c)]
 
 
 class Near(Leaf):
@@ -234,28 +231,25 @@ class Near(Leaf):
     def n_units(self) -> int:
         return len(self.phrases)
 
-    def _near_slots(self, env, field_name: str, me: int, other: int) -> Column:
+    def _near_slots(self, env, field_name: str, me: int, other: int) -> str:
         """Start positions that phrase ``me`` may take to be close to some occurrence of ``other``."""
         la, lb, n = len(self.phrases[me].words), len(self.phrases[other].words), self.distance
+        window = f"concat(sequence(w - {la + n}, w - {la}), sequence(w + {lb}, w + {lb + n}))"
+        return f"flatten(transform({self.phrases[other].starts(env, field_name)}, w -> {window}))"
 
-        def window(q):
-            return F.concat(F.sequence(q - F.lit(la + n), q - F.lit(la)), F.sequence(q + F.lit(lb), q + F.lit(lb + n)))
-
-        return F.flatten(F.transform(self.phrases[other].starts(env, field_name), window))
-
-    def _qualifying(self, env, field_name: str, idx: int) -> Column:
+    def _qualifying(self, env, field_name: str, idx: int) -> str:
         starts = self.phrases[idx].starts(env, field_name)
         for j in range(len(self.phrases)):
             if j != idx:
-                starts = F.array_intersect(starts, self._near_slots(env, field_name, idx, j))
-        return F.size(starts)
+                starts = f"array_intersect({starts}, {self._near_slots(env, field_name, idx, j)})"
+        return f"size({starts})"
 
     def units(self, env):
         out = []
         for i, ph in enumerate(self.phrases):
-            score = _sum([self._qualifying(env, f, i) for f in self.field_names()])
-            presence = _sum([ph.field_count(env, f) for f in self.field_names()])
-            out.append(Unit(score, presence))
+            score = _sum_sql([self._qualifying(env, f, i) for f in self.field_names()])
+            presence = _sum_sql([ph.field_count(env, f) for f in self.field_names()])
+            out.append((score, presence))
         return out
 
 
@@ -382,21 +376,12 @@ class _Env:
 
     def hits(self, field_name: str) -> Column:
         """(t, p) structs of the tokens of one field that satisfy some spec of the query."""
-        preds = [_spec_pred(sp) for sp in self.specs[field_name]]
-
-        def keep(s):
-            cond = preds[0](s["t"])
-            for pr in preds[1:]:
-                cond = cond | pr(s["t"])
-            return cond
+        cond = " OR ".join(_spec_sql(sp, "s.t") for sp in self.specs[field_name])
+        pairs = f"transform({_tok(field_name)}, (x, i) -> named_struct('t', x, 'p', i))"
+        return F.expr(f"filter({pairs}, s -> {cond})")
 
-        pairs = F.transform(F.col(_tok(field_name)), lambda x, i: F.struct(x.alias("t"), i.alias("p")))
-        return F.filter(pairs, keep)
-
-    def positions(self, field_name: str, spec) -> Column:
-        pred = _spec_pred(spec)
-        hits = F.col(self.hits_col(field_name))
-        return F.transform(F.filter(hits, lambda h: pred(h["t"])), lambda h: h["p"])
+    def positions(self, field_name: str, spec) -> str:
+        return f"transform(filter({self.hits_col(field_name)}, h -> {_spec_sql(spec, 'h.t')}), h -> h.p)"
 
     def unit_col(self, leaf: Leaf, i: int) -> Column:
         return F.col(f"_f_{leaf.key}_{i}")
@@ -418,8 +403,7 @@ class _Env:
 
 def tokenized(decisions: DataFrame, keep: list[str] | tuple[str, ...] = DECISION_COLUMNS) -> DataFrame:
     """Decisions with one folded token array per searchable field and ``_dl``."""
-    needed = list(dict.fromkeys([*keep, *INDEXED_FIELDS]))
-    base = spread(decisions.select(*needed))
+    base = spread(decisions)
     toks = [tokens(F.col(f)).alias(_tok(f)) for f in INDEXED_FIELDS]
     df = base.select(*[F.col(c) for c in keep], SLOT, *toks)
     dl = _sum([F.size(F.col(_tok(f))) for f in INDEXED_FIELDS]).cast("long")
@@ -432,12 +416,18 @@ def _with_units(tok_df: DataFrame, query: Query, keep) -> tuple[DataFrame, _Env]
     df = tok_df.select(*[F.col(c) for c in keep], SLOT, "_dl", *hit_cols)
     cols = []
     for leaf in query.leaves():
-        for i, u in enumerate(leaf.units(env)):
-            cols.append(u.score_count.alias(f"_f_{leaf.key}_{i}"))
-            cols.append(u.presence_count.alias(f"_p_{leaf.key}_{i}"))
+        for i, (score_sql, presence_sql) in enumerate(leaf.units(env)):
+            cols.append(F.expr(score_sql).alias(f"_f_{leaf.key}_{i}"))
+            if presence_sql == score_sql:
+                cols.append(F.col(f"_f_{leaf.key}_{i}").alias(f"_p_{leaf.key}_{i}"))
+            else:
+                cols.append(F.expr(presence_sql).alias(f"_p_{leaf.key}_{i}"))
     return df.select(*[F.col(c) for c in keep], SLOT, "_dl", *cols), env
 
 
+_FILTER_COLUMNS = ("ministro_relator", "sigla_classe", "data_decisao")
+
+
 def _check(query: Query) -> None:
     if not query.positive_leaves():
         raise ValueError("a search needs at least one positive word, phrase or prefix")
@@ -447,10 +437,13 @@ def matches(decisions: DataFrame, query: Query, *, judge=None, klass=None, since
             keep: tuple[str, ...] = DECISION_COLUMNS) -> DataFrame:
     """Decisions that match ``query`` and the metadata filters (``keep`` columns only)."""
     _check(query)
-    cond = decision_filter(judge, klass, since)
-    base = decisions.where(cond) if cond is not None else decisions
-    units_df, env = _with_units(tokenized(base, keep), query, keep)
-    return units_df.where(query.match(env) & (F.col(SLOT) >= 0)).select(*keep)
+    filters = decision_filter(judge, klass, since)
+    keep_all = tuple(dict.fromkeys([*keep, *_FILTER_COLUMNS])) if filters is not None else keep
+    units_df, env = _with_units(tokenized(decisions, keep_all), query, keep_all)
+    cond = query.match(env) & (F.col(SLOT) >= 0)
+    if filters is not None:
+        cond = cond & filters
+    return units_df.where(cond).select(*keep)
 
 
 def corpus_statistics(units_df: DataFrame, query: Query) -> DataFrame:
@@ -478,8 +471,10 @@ def ranked_matches(decisions: DataFrame, query: Query, *, judge=None, klass=None
     env.stats = corpus_statistics(all_units, query).first().asDict()
     cond = query.match(env) & (F.col(SLOT) >= 0)
     filters = decision_filter(judge, klass, since)
-    base = decisions.where(filters) if filters is not None else decisions
-    units_df, _ = _with_units(tokenized(base, keep), query, keep)
+    keep_all = tuple(dict.fromkeys([*keep, *_FILTER_COLUMNS])) if filters is not None else keep
+    if filters is not None:
+        cond = cond & filters
+    units_df, _ = _with_units(tokenized(decisions, keep_all), query, keep_all)
     hits = units_df.where(cond)
     return hits.select(*keep, (-query.contribution(env)).alias("rank"))
 
