@@ -98,11 +98,30 @@ def term_stats_from_postings(postings_df: DataFrame) -> DataFrame:
     return per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def write_index(postings_df: DataFrame, lengths: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write postings (ordered by term), document lengths, term and corpus statistics under ``out_dir``."""
-    paths = {name: f"{out_dir}/{name}" for name in ("postings", "doc_lengths", "term_stats", "corpus_stats")}
+# Metadata kept next to each document length so searches can filter and facet
+# without reading the stored text.
+DOC_INFO_COLUMNS = ("orgao_julgador", "sigla_classe", "ministro_relator", "data_decisao")
+
+
+def doc_info(decisions: DataFrame) -> DataFrame:
+    """(id, dl, orgao_julgador, sigla_classe, ministro_relator, data_decisao)."""
+    lengths = [F.size(tokens(F.col(f))) for f in INDEXED_FIELDS]
+    total = lengths[0]
+    for c in lengths[1:]:
+        total = total + c
+    return spread(decisions).select("id", total.cast("long").alias("dl"), *DOC_INFO_COLUMNS)
+
+
+def write_index(postings_df: DataFrame, lengths: DataFrame, out_dir: str,
+                info: DataFrame | None = None) -> dict[str, str]:
+    """Write postings (ordered by term), document lengths, term and corpus statistics under ``out_dir``;
+    with ``info`` also the per-document search metadata (ordered by id)."""
+    paths = {name: f"{out_dir}/{name}" for name in ("postings", "doc_lengths", "term_stats", "corpus_stats",
+                                                      "doc_info")}
     ordered_by_term(postings_df).write.parquet(paths["postings"])
     lengths.write.parquet(paths["doc_lengths"])
+    if info is not None:
+        info.orderBy("id").write.parquet(paths["doc_info"])
     spark = postings_df.sparkSession
     stored_postings = spark.read.parquet(paths["postings"])
     term_stats_from_postings(stored_postings).orderBy("term").write.parquet(paths["term_stats"])

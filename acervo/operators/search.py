@@ -493,3 +493,79 @@ def top_by_date(ranked: DataFrame, limit: int | None = 20) -> DataFrame:
 
 def fold_query_word(word: str) -> str:
     return fold_word(word)
+
+
+# ---------------------------------------------------------------------------
+# Searching a stored index
+# ---------------------------------------------------------------------------
+
+class IndexSearcher:
+    """Searches answered from stored index tables instead of the text.
+
+    ``postings`` is (term, id, field, positions) written ordered by term, and
+    ``info`` is (id, dl, orgao_julgador, sigla_classe, ministro_relator,
+    data_decisao).  A search reads only the postings of its words - the term
+    filter reaches the Parquet scan, and term-ordered files let it skip row
+    groups - regroups them per decision into the same per-field hit arrays the
+    text path builds, and evaluates the same unit expressions.  Decisions
+    without any of the words never enter the plan.  The corpus size and mean
+    length come from ``info``; document frequencies from the candidates, which
+    hold every decision with an occurrence.
+    """
+
+    def __init__(self, postings: DataFrame, info: DataFrame) -> None:
+        self.postings = postings
+        self.info = info
+
+    def _candidates(self, query: Query) -> tuple[DataFrame, _Env]:
+        env = _Env(query)
+        specs = {sp for sps in env.specs.values() for sp in sps}
+        words = sorted(w for k, w in specs if k == "t")
+        stems = sorted(w for k, w in specs if k == "p")
+        cond = F.col("term").isin(*words) if words else F.lit(False)
+        for stem in stems:
+            cond = cond | F.col("term").startswith(stem)
+        wanted = self.postings.where(cond & F.col("field").isin(*env.specs.keys()))
+        occ = wanted.select("id", "field", F.explode("positions").alias("p"), F.col("term").alias("t"))
+        # collect_list skips NULLs, so each field keeps only its own (term, position) pairs.
+        hit_cols = [F.collect_list(F.when(F.col("field") == f, F.struct("t", "p"))).alias(env.hits_col(f))
+                    for f in env.specs]
+        per_doc = occ.groupBy("id").agg(*hit_cols)
+        return per_doc, env
+
+    def _units(self, query: Query, keep=("id",)) -> tuple[DataFrame, _Env]:
+        per_doc, env = self._candidates(query)
+        cols = []
+        for leaf in query.leaves():
+            for i, (score_sql, presence_sql) in enumerate(leaf.units(env)):
+                cols.append(F.expr(score_sql).alias(f"_f_{leaf.key}_{i}"))
+                cols.append(F.expr(presence_sql).alias(f"_p_{leaf.key}_{i}"))
+        joined = per_doc.join(self.info, "id")
+        return joined.select(*keep, "_dl" if "_dl" in joined.columns else F.col("dl").alias("_dl"), *cols), env
+
+    def matches(self, query: Query, *, judge=None, klass=None, since=None) -> DataFrame:
+        """(id, orgao_julgador, sigla_classe, ministro_relator, data_decisao) of the matching decisions."""
+        _check(query)
+        keep = ("id", "orgao_julgador", "sigla_classe", "ministro_relator", "data_decisao")
+        units_df, env = self._units(query, keep)
+        cond = query.match(env)
+        filters = decision_filter(judge, klass, since)
+        if filters is not None:
+            cond = cond & filters
+        return units_df.where(cond).select(*keep)
+
+    def ranked(self, query: Query, *, judge=None, klass=None, since=None) -> DataFrame:
+        """(id, data_decisao, rank) of the matching decisions; statistics over the whole corpus."""
+        _check(query)
+        keep = ("id", "orgao_julgador", "sigla_classe", "ministro_relator", "data_decisao")
+        units_df, env = self._units(query, keep)
+        corpus = self.info.agg(F.count(F.lit(1)).alias("_n_docs"), F.avg("dl").alias("_avgdl")).first()
+        unit_aggs = [F.count(F.when(F.col(f"_p_{lf.key}_{i}") > 0, True)).alias(f"_n_{lf.key}_{i}")
+                     for lf in query.leaves() for i in range(lf.n_units())]
+        frequencies = units_df.agg(*unit_aggs).first() if unit_aggs else None
+        env.stats = {**corpus.asDict(), **(frequencies.asDict() if frequencies else {})}
+        cond = query.match(env)
+        filters = decision_filter(judge, klass, since)
+        if filters is not None:
+            cond = cond & filters
+        return units_df.where(cond).select("id", "data_decisao", (-query.contribution(env)).alias("rank"))
