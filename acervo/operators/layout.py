@@ -39,6 +39,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return out.withColumn(SLOT, F.spark_partition_id())
 
 
+def held_in_memory(df: DataFrame, min_partitions: int | None = None) -> bool:
+    """True when ``spread`` redistributes ``df`` and keeps the copy cached (a small input)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    splits, size = _input_shape(df)
+    return splits < target and size is not None and size <= SMALL_INPUT_BYTES
+
+
 _SHAPES: dict[int, tuple[int, int | None]] = {}
 
 

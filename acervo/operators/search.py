@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions.filters import decision_filter
-from acervo.operators.layout import SLOT, spread
+from acervo.operators.layout import SLOT, held_in_memory, spread
 from acervo.functions.text import fold_word, query_tokens, tokens
 from acervo.schema import DECISION_COLUMNS, INDEXED_FIELDS
 
@@ -462,15 +462,31 @@ def ranked_matches(decisions: DataFrame, query: Query, *, judge=None, klass=None
     The statistics always cover the whole corpus: filters narrow the result,
     never N, n or the mean length.  They are one aggregate row (decision count,
     mean length and one document frequency per unit), computed first by a
-    map-side partial aggregation and then used as constants, so the ranking
-    pass is a plain filter and projection that keeps metadata filters pushed
-    down to the scan.
+    map-side partial aggregation and then used as constants.
+
+    On a large input the statistics pass reads only the text columns and the
+    ranking pass is a plain filter and projection, so metadata filters reach
+    the Parquet scan.  A small input held in memory is tokenized once: a narrow
+    per-decision table (id, length, unit counts, filter columns) is cached, both
+    passes read it, and only the matching decisions are joined back for their
+    full rows.
     """
     _check(query)
+    filters = decision_filter(judge, klass, since)
+    if held_in_memory(decisions):
+        narrow_keep = tuple(dict.fromkeys(["id", *_FILTER_COLUMNS]))
+        narrow, env = _with_units(tokenized(decisions, narrow_keep), query, narrow_keep)
+        narrow = narrow.cache()
+        env.stats = corpus_statistics(narrow, query).first().asDict()
+        cond = query.match(env)
+        if filters is not None:
+            cond = cond & filters
+        hits = narrow.where(cond).select("id", (-query.contribution(env)).alias("rank"))
+        full = spread(decisions).select(*keep)
+        return full.join(hits, "id").select(*keep, "rank")
     all_units, env = _with_units(tokenized(decisions, ("id",)), query, ("id",))
     env.stats = corpus_statistics(all_units, query).first().asDict()
     cond = query.match(env) & (F.col(SLOT) >= 0)
-    filters = decision_filter(judge, klass, since)
     keep_all = tuple(dict.fromkeys([*keep, *_FILTER_COLUMNS])) if filters is not None else keep
     if filters is not None:
         cond = cond & filters
