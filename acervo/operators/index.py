@@ -76,9 +76,9 @@ def corpus_stats(lengths: DataFrame) -> DataFrame:
 
 def term_statistics(decisions: DataFrame) -> DataFrame:
     """(term, df, n_docs, avgdl): document frequencies with the corpus figures on every row."""
-    corpus = corpus_stats(doc_lengths(decisions))
-    stats = corpus.select(F.struct("n", "avgdl")).scalar()
-    return term_stats(decisions).select("term", "df", stats["n"].alias("n_docs"), stats["avgdl"].alias("avgdl"))
+    corpus = corpus_stats(doc_lengths(decisions)).first()
+    return term_stats(decisions).select("term", "df", F.lit(corpus["n"]).cast("long").alias("n_docs"),
+                                        F.lit(corpus["avgdl"]).cast("double").alias("avgdl"))
 
 
 def refresh_postings(old_postings: DataFrame, changed: DataFrame) -> DataFrame:

@@ -191,11 +191,10 @@ def plan_from_documents(pending: DataFrame, files: DataFrame, docs: DataFrame) -
 
     per_resource = docs.where("loaded").groupBy("dataset", "resource_id").agg(
         F.sum(F.size("elements")).cast("long").alias("records"))
-    per_dataset = pending.join(per_resource, ["dataset", "resource_id"], "left").groupBy("dataset").agg(
+    # rollup gives one row per dataset and the grand total (dataset NULL) from one aggregation;
+    # datasets are never NULL, so the total row cannot be confused with a group.
+    counts = pending.join(per_resource, ["dataset", "resource_id"], "left").rollup("dataset").agg(
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"))
-    total = per_dataset.agg(F.lit(None).cast("string").alias("dataset"),
-                            F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"))
-    counts = per_dataset.unionByName(total)
 
     failures = docs.where(_failing()).select(
         "dataset", "resource_id", "path", "member_name",
