@@ -13,8 +13,9 @@ threshold.
    ``min`` aggregates; every decision is one input row, so the map side
    completes each group).
 3. Representatives sharing a band bucket become candidates; every candidate's
-   Jaccard similarity is then computed exactly from the two shingle sets, so
-   no reported pair is below the threshold.  With 20 bands of 5 rows a pair
+   Jaccard similarity is then computed from the two sets of 64-bit shingle
+   hashes (exact up to hash collisions), so no reported pair is below the
+   threshold.  With 20 bands of 5 rows a pair
    at similarity 0.8 becomes a candidate with probability above 0.999.
 4. Pairs are expanded back to the member decisions, and members of one exact
    group pair with each other at similarity 1.
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.text import tokens
 from acervo.operators.layout import spread
+from acervo.session import work_dir
 
 # Largest prime below 2^31 keeps (a * h + b) inside a signed 64-bit long for 31-bit h.
 _PRIME = 2147483647
@@ -56,15 +58,19 @@ def _coefficients(n: int, seed: int = 7) -> list[tuple[int, int]]:
 def near_duplicates(decisions: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 20,
                     rows: int = 5) -> DataFrame:
     """(id_a, id_b, jaccard) for every pair with exact shingle Jaccard >= ``threshold``, id_a < id_b."""
-    sets = shingle_sets(decisions, width)
-    sets = sets.withColumn("_fp", F.xxhash64(F.col("shingles"))).withColumn("_n", F.size("shingles"))
+    # Shingles become sorted distinct 64-bit hashes, written once (checkpoint) so the text is
+    # tokenized a single time; every later step reads this compact table.
+    work_dir(decisions.sparkSession)
+    hashes = F.array_sort(F.array_distinct(F.transform("shingles", lambda x: F.xxhash64(x))))
+    sets = shingle_sets(decisions, width).select("id", hashes.alias("shingles"))
+    sets = sets.withColumn("_fp", F.xxhash64(F.col("shingles"))).withColumn("_n", F.size("shingles")).checkpoint()
     groups = sets.groupBy("_fp", "_n").agg(F.min("id").alias("rep"))
     members = sets.join(groups, ["_fp", "_n"]).select("id", "rep")
     reps = sets.join(groups.select("rep"), sets["id"] == groups["rep"], "left_semi").select(
         F.col("id").alias("rep"), "shingles")
 
     hashed = reps.select("rep", F.explode("shingles").alias("s")).select(
-        "rep", (F.xxhash64("s").bitwiseAND(F.lit(0x7FFFFFFF).cast("long"))).alias("h"))
+        "rep", F.col("s").bitwiseAND(F.lit(0x7FFFFFFF).cast("long")).alias("h"))
     coeffs = _coefficients(bands * rows)
     sig = hashed.groupBy("rep").agg(*[F.min((F.lit(a) * F.col("h") + F.lit(b)) % F.lit(_PRIME)).alias(f"m{k}")
                                       for k, (a, b) in enumerate(coeffs)])
