@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.filters import decision_filter
 from acervo.operators.layout import SLOT, held_in_memory, spread
-from acervo.functions.text import fold_word, query_tokens, tokens
+from acervo.functions.text import query_tokens, tokens
 from acervo.schema import DECISION_COLUMNS, INDEXED_FIELDS
 
 K1 = 1.2
@@ -386,9 +386,6 @@ class _Env:
     def unit_col(self, leaf: Leaf, i: int) -> Column:
         return F.col(f"_f_{leaf.key}_{i}")
 
-    def presence_col(self, leaf: Leaf, i: int) -> Column:
-        return F.col(f"_p_{leaf.key}_{i}")
-
     def weight(self, leaf: Leaf, i: int) -> Column:
         assert self.stats is not None
         n_docs = F.lit(float(self.stats["_n_docs"]))
@@ -507,9 +504,6 @@ def top_by_date(ranked: DataFrame, limit: int | None = 20) -> DataFrame:
     return out.limit(limit) if limit is not None and limit >= 0 else out
 
 
-def fold_query_word(word: str) -> str:
-    return fold_word(word)
-
 
 # ---------------------------------------------------------------------------
 # Searching a stored index

@@ -6,7 +6,6 @@ import json
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from acervo.operators import catalog as CT
 from acervo.operators.ingest import plan_ingest, upsert_latest
