@@ -64,4 +64,4 @@ def test_phrase_subset_of_and_subset_of_or(corpus):
 
 def test_rejects_search_without_positive_operand(corpus):
     with pytest.raises(ValueError):
-        S.matches(corpus, S.And(()) if False else S.Not(S.And([]), S.term("a")))
+        S.matches(corpus, S.And([]) - S.term("dano"))
