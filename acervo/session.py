@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job here relies on: UTC timestamps, adaptive execution with
 # skew splitting, and small Arrow batches because landed archives are large rows.
@@ -64,3 +65,25 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the work folder for one job run."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new Parquet table in the work folder, and read back.
+
+    Cuts lineage: a lost executor costs a re-read, not the steps that made the table.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Rows of a few numbers up to this count take some tens of MB in memory.
+BROADCAST_ROWS = 500_000
+
+
+def sent_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast after a count shows that it is small.
+
+    A larger one is returned as it is, and a join with it shuffles both sides.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
