@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions.text import tokens
-from acervo.operators.layout import spread
 from acervo.schema import INDEXED_FIELDS
 
 
@@ -32,7 +31,7 @@ def _field_tokens(decisions: DataFrame) -> DataFrame:
     """(id, field, toks) - one row per decision and searchable field."""
     per_field = F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks"))
                           for f in INDEXED_FIELDS])
-    base = spread(decisions).select("id", *INDEXED_FIELDS)
+    base = decisions.select("id", *INDEXED_FIELDS)
     return base.select("id", F.inline(per_field))
 
 
@@ -59,13 +58,13 @@ def doc_lengths(decisions: DataFrame) -> DataFrame:
     total = lengths[0]
     for c in lengths[1:]:
         total = total + c
-    return spread(decisions).select("id", total.cast("long").alias("dl"))
+    return decisions.select("id", total.cast("long").alias("dl"))
 
 
 def term_stats(decisions: DataFrame) -> DataFrame:
     """(term, df): number of decisions holding the term in any searchable field."""
     all_tokens = F.array_distinct(F.flatten(F.array(*[tokens(F.col(f)) for f in INDEXED_FIELDS])))
-    distinct_terms = spread(decisions).select(F.explode(all_tokens).alias("term"))
+    distinct_terms = decisions.select(F.explode(all_tokens).alias("term"))
     return distinct_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
@@ -109,7 +108,7 @@ def doc_info(decisions: DataFrame) -> DataFrame:
     total = lengths[0]
     for c in lengths[1:]:
         total = total + c
-    return spread(decisions).select("id", total.cast("long").alias("dl"), *DOC_INFO_COLUMNS)
+    return decisions.select("id", total.cast("long").alias("dl"), *DOC_INFO_COLUMNS)
 
 
 def write_index(postings_df: DataFrame, lengths: DataFrame, out_dir: str,

@@ -35,7 +35,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions.filters import decision_filter
-from acervo.operators.layout import SLOT, held_in_memory, spread
 from acervo.functions.text import query_tokens, tokens
 from acervo.schema import DECISION_COLUMNS, INDEXED_FIELDS
 
@@ -400,9 +399,8 @@ class _Env:
 
 def tokenized(decisions: DataFrame, keep: list[str] | tuple[str, ...] = DECISION_COLUMNS) -> DataFrame:
     """Decisions with one folded token array per searchable field and ``_dl``."""
-    base = spread(decisions)
     toks = [tokens(F.col(f)).alias(_tok(f)) for f in INDEXED_FIELDS]
-    df = base.select(*[F.col(c) for c in keep], SLOT, *toks)
+    df = decisions.select(*[F.col(c) for c in keep], *toks)
     dl = _sum([F.size(F.col(_tok(f))) for f in INDEXED_FIELDS]).cast("long")
     return df.withColumn("_dl", dl)
 
@@ -410,7 +408,7 @@ def tokenized(decisions: DataFrame, keep: list[str] | tuple[str, ...] = DECISION
 def _with_units(tok_df: DataFrame, query: Query, keep) -> tuple[DataFrame, _Env]:
     env = _Env(query)
     hit_cols = [env.hits(f).alias(env.hits_col(f)) for f in env.specs]
-    df = tok_df.select(*[F.col(c) for c in keep], SLOT, "_dl", *hit_cols)
+    df = tok_df.select(*[F.col(c) for c in keep], "_dl", *hit_cols)
     cols = []
     for leaf in query.leaves():
         for i, (score_sql, presence_sql) in enumerate(leaf.units(env)):
@@ -419,7 +417,7 @@ def _with_units(tok_df: DataFrame, query: Query, keep) -> tuple[DataFrame, _Env]
                 cols.append(F.col(f"_f_{leaf.key}_{i}").alias(f"_p_{leaf.key}_{i}"))
             else:
                 cols.append(F.expr(presence_sql).alias(f"_p_{leaf.key}_{i}"))
-    return df.select(*[F.col(c) for c in keep], SLOT, "_dl", *cols), env
+    return df.select(*[F.col(c) for c in keep], "_dl", *cols), env
 
 
 _FILTER_COLUMNS = ("ministro_relator", "sigla_classe", "data_decisao")
@@ -437,7 +435,7 @@ def matches(decisions: DataFrame, query: Query, *, judge=None, klass=None, since
     filters = decision_filter(judge, klass, since)
     keep_all = tuple(dict.fromkeys([*keep, *_FILTER_COLUMNS])) if filters is not None else keep
     units_df, env = _with_units(tokenized(decisions, keep_all), query, keep_all)
-    cond = query.match(env) & (F.col(SLOT) >= 0)
+    cond = query.match(env)
     if filters is not None:
         cond = cond & filters
     return units_df.where(cond).select(*keep)
@@ -461,29 +459,15 @@ def ranked_matches(decisions: DataFrame, query: Query, *, judge=None, klass=None
     mean length and one document frequency per unit), computed first by a
     map-side partial aggregation and then used as constants.
 
-    On a large input the statistics pass reads only the text columns and the
-    ranking pass is a plain filter and projection, so metadata filters reach
-    the Parquet scan.  A small input held in memory is tokenized once: a narrow
-    per-decision table (id, length, unit counts, filter columns) is cached, both
-    passes read it, and only the matching decisions are joined back for their
-    full rows.
+    The statistics pass reads only the text columns and the ranking pass is a plain
+    filter and projection, so metadata filters reach the Parquet scan.  Nothing is kept
+    between searches: each one sees the table as it is.
     """
     _check(query)
     filters = decision_filter(judge, klass, since)
-    if held_in_memory(decisions):
-        narrow_keep = tuple(dict.fromkeys(["id", *_FILTER_COLUMNS]))
-        narrow, env = _with_units(tokenized(decisions, narrow_keep), query, narrow_keep)
-        narrow = narrow.cache()
-        env.stats = corpus_statistics(narrow, query).first().asDict()
-        cond = query.match(env)
-        if filters is not None:
-            cond = cond & filters
-        hits = narrow.where(cond).select("id", (-query.contribution(env)).alias("rank"))
-        full = spread(decisions).select(*keep)
-        return full.join(hits, "id").select(*keep, "rank")
     all_units, env = _with_units(tokenized(decisions, ("id",)), query, ("id",))
     env.stats = corpus_statistics(all_units, query).first().asDict()
-    cond = query.match(env) & (F.col(SLOT) >= 0)
+    cond = query.match(env)
     keep_all = tuple(dict.fromkeys([*keep, *_FILTER_COLUMNS])) if filters is not None else keep
     if filters is not None:
         cond = cond & filters

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions.text import tokens
-from acervo.operators.layout import spread
 from acervo.session import work_dir
 
 # Largest prime below 2^31 keeps (a * h + b) inside a signed 64-bit long for 31-bit h.
@@ -37,7 +36,7 @@ _PRIME = 2147483647
 def shingle_sets(decisions: DataFrame, width: int = 5, column: str = "ementa") -> DataFrame:
     """(id, shingles): distinct ``width``-token shingles of one field; short texts left out."""
     t = tokens(F.col(column))
-    base = spread(decisions).select("id", t.alias("_t"))
+    base = decisions.select("id", t.alias("_t"))
     # Zip the token array with its shifted copies: element i holds tokens i .. i+width-1.
     # No lambda refers to the token column itself, so it is computed once per row.
     shifted = [F.col("_t")] + [F.slice(F.col("_t"), k + 1, F.greatest(F.size("_t") - k, F.lit(1)))

@@ -39,3 +39,10 @@ def test_rank(spark):
     assert got["4"]["listed_by"] == 0
     assert sum(r["score"] for r in got.values()) == pytest.approx(1.0)
     assert got["2"]["score"] > got["4"]["score"]
+    places = sorted(got.values(), key=lambda r: (-r["score"], r["id"]))
+    assert [r["position"] for r in places] == [1, 2, 3, 4, 5, 6]
+
+
+def test_long_chain_is_one_cluster(spark):
+    rows = [(f"{i:03}", "REsp", str(i), [f"REsp {i + 1} SP 20200101"]) for i in range(1, 200)]
+    assert connected_clusters(_store(spark, rows)).select("cluster_id").distinct().count() == 1

@@ -1,6 +1,8 @@
 import pytest
 
 from acervo.operators import search as S
+from acervo.schema import DECISION_COLUMNS
+from acervo.sources.tables import read_decisions
 from tests.corpus import small_corpus
 
 
@@ -65,3 +67,14 @@ def test_phrase_subset_of_and_subset_of_or(corpus):
 def test_rejects_search_without_positive_operand(corpus):
     with pytest.raises(ValueError):
         S.matches(corpus, S.And([]) - S.term("dano"))
+
+
+def test_search_sees_added_files(spark, sf_tiny, tmp_path):
+    """A file added to the table's folder counts from the next search on, and no search leaves a cached table."""
+    store = read_decisions(spark, sf_tiny).select(*DECISION_COLUMNS)
+    path, kept = str(tmp_path / "acordaos.parquet"), spark.sparkContext._jsc.getPersistentRDDs().size()
+    for copies in (1, 2):
+        store.coalesce(1).write.mode("append").parquet(path)
+        found = S.ranked_matches(read_decisions(spark, str(tmp_path)), S.term("dano")).count()
+        assert found == copies * S.matches(store, S.term("dano")).count() > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
