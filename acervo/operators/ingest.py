@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from acervo.operators.catalog import pending_resources, upsert_ledger
 from acervo.schema import DECISION_COLUMNS, LATER_COLUMNS, LIST_KEYS, RAW_FIELDS
+from acervo.session import sent_if_small
 from acervo.sources import landed as L
 
 MISSING_FILE = "missing_file"
@@ -42,32 +43,18 @@ RUN_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 # --- record normalisation ------------------------------------------------------
 
-def list_text(element: Column, record: Column, key: str) -> Column:
-    """Stored text of a list field.
-
-    A non-empty list becomes its items as JSON joined by ``', '`` inside
-    brackets (quotes, backslashes and control characters escaped, other
-    characters kept); an empty list, null or a missing key becomes ``''``; a
-    string - or any other value - passes through as text.
-    """
-    value = F.variant_get(element, f"$.{key}", "variant")
-    is_list = F.schema_of_variant(value).startswith("ARRAY")
-    items = value.cast("array<variant>")
-    joined = F.concat(F.lit("["), F.array_join(F.transform(items, lambda x: F.to_json(x)), ", "), F.lit("]"))
-    as_list = F.when(F.size(items) > 0, joined).otherwise(F.lit(""))
-    return F.when(is_list, as_list).otherwise(F.coalesce(record[key], F.lit("")))
-
-
-def normalized_columns(element: Column, record: Column) -> list[Column]:
+def normalized_columns(record: Column, lists: Column) -> list[Column]:
     """The 22 stored columns from a raw record, with the source defaults.
 
     A missing key gives the column's default ('' or NULL); a key present with
-    null gives NULL; unknown keys are dropped.
+    null gives NULL; unknown keys are dropped.  A non-empty list field is the JSON
+    text of its items, an empty one, null or a missing key is '', and any other
+    value passes through as text.
     """
     out = []
     for key, column, default in RAW_FIELDS:
         if key in LIST_KEYS:
-            value = list_text(element, record, key)
+            value = F.coalesce(lists[key], record[key], F.lit(""))
         else:
             fallback = F.lit(default) if default is not None else F.lit(None).cast("string")
             value = F.when(F.map_contains_key(record, key), record[key]).otherwise(fallback)
@@ -77,8 +64,8 @@ def normalized_columns(element: Column, record: Column) -> list[Column]:
 
 def normalize(elements: DataFrame, *keep: str) -> DataFrame:
     """Object elements with a non-null id, as ``keep`` columns plus the 22 stored columns."""
-    records = elements.where(F.col("record").isNotNull() & F.col("record")["id"].isNotNull())
-    return records.select(*keep, *normalized_columns(F.col("element"), F.col("record")))
+    records = elements.where(F.col("record")["id"].isNotNull())
+    return records.select(*keep, *normalized_columns(F.col("record"), F.col("lists")))
 
 
 # --- schema evolution --------------------------------------------------------
@@ -123,9 +110,7 @@ class IngestPlan:
     """The derived DataFrames of one ingest run (all lazy)."""
 
     resources: DataFrame     # pending resources: dataset, resource_id, position, name
-    files: DataFrame         # landed files of pending resources: path, dataset, resource_id, position
-    documents: DataFrame     # parsed documents with status and the ``loaded`` flag
-    records: DataFrame       # normalised records of the loaded documents, with load order columns
+    files: DataFrame         # their landed files, with content and load position
     latest: DataFrame        # one row per id: the last version in load order
     counts: DataFrame        # dataset, records (plus a total row with dataset NULL)
     errors: DataFrame        # dataset, resource_id, path, member_name, error
@@ -139,6 +124,7 @@ class IngestPlan:
 
 
 ORDER = ["dataset", "position", "path", "_member", "element_pos"]
+LABELS = ["dataset", "resource_id", "position"]
 
 
 def resource_table(resources: DataFrame, force: bool) -> DataFrame:
@@ -153,55 +139,42 @@ def resource_table(resources: DataFrame, force: bool) -> DataFrame:
         position.alias("position"), F.max_by("name", "position").alias("name"))
 
 
-def _failing() -> Column:
-    return ~F.col("archive_ok") | (F.col("status") != L.OK)
+def files_to_load(landed: DataFrame, pending: DataFrame) -> DataFrame:
+    """The landed files of pending resources with their load position, attached before any is opened.
 
+    The catalogue goes to the files, so their contents are not shuffled, unless it lists
+    more resources than can be broadcast.
+    """
+    return landed.join(sent_if_small(pending.select(*LABELS)), ["dataset", "resource_id"])
 
-def load_documents(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """Parsed documents of ``files`` with the cut rules applied (column ``loaded``).
 
-    The first failing member of an archive is found with a small per-path
-    aggregate that is joined back, so document texts are never shuffled.
-    """
-    wanted = landed.join(files.select("path"), "path", "left_semi")
-    docs = L.parse_documents(L.landed_documents(wanted)).join(files, "path", "inner")
-    first_bad = docs.where(_failing()).groupBy("path").agg(
-        F.min(F.coalesce(F.col("member_pos"), F.lit(-1))).alias("_first_bad"))
-    docs = docs.join(first_bad, "path", "left")
-    before_cut = F.col("_first_bad").isNull() | (F.coalesce(F.col("member_pos"), F.lit(-1)) < F.col("_first_bad"))
-    return docs.withColumn("loaded", before_cut & F.col("archive_ok") & (F.col("status") == L.OK)).drop(
-        "_first_bad")
+def loaded_records(scanned: DataFrame, *keep: str) -> DataFrame:
+    """The normalised records of loaded documents with their load order."""
+    loaded = L.elements(scanned).where("loaded").withColumn("_member", F.coalesce("member_pos", F.lit(0)))
+    return normalize(loaded, *keep, *ORDER)
 
 
 def plan_ingest(catalog_data: DataFrame, ledger: DataFrame, landed: DataFrame, force: bool = False) -> IngestPlan:
     """Compose the ingest of the data resources in ``catalog_data`` that are pending in ``ledger``."""
     pending = resource_table(pending_resources(catalog_data, ledger, force), force)
-    files = landed.select("path", "dataset", "resource_id").join(
-        pending.select("dataset", "resource_id", "position"), ["dataset", "resource_id"], "inner")
-    return plan_from_documents(pending, files, load_documents(files, landed))
+    files = files_to_load(landed, pending)
+    return plan_from_scan(pending, files, L.scan_files(files, *LABELS, records=False), L.scan_files(files, *LABELS))
 
 
-def plan_from_documents(pending: DataFrame, files: DataFrame, docs: DataFrame) -> IngestPlan:
-    """Everything downstream of the parsed documents (which may be read back from storage)."""
-    elements = L.document_elements(docs.where("loaded"), "dataset", "resource_id", "position", "path",
-                                   "member_pos")
-    records = normalize(elements.withColumn("_member", F.coalesce(F.col("member_pos"), F.lit(0))),
-                        "dataset", "resource_id", *ORDER)
-    latest = latest_versions(records, ORDER)
+def plan_from_scan(pending: DataFrame, files: DataFrame, docs: DataFrame, scanned: DataFrame) -> IngestPlan:
+    """Everything downstream of the opened files: ``docs`` need hold no elements, ``scanned`` does."""
+    latest = latest_versions(loaded_records(scanned), ORDER)
 
-    per_resource = docs.where("loaded").groupBy("dataset", "resource_id").agg(
-        F.sum(F.size("elements")).cast("long").alias("records"))
+    docs = L.documents(docs)
+    per_resource = docs.where("loaded").groupBy("dataset", "resource_id").agg(F.sum("n_elements").alias("records"))
     # rollup gives one row per dataset and the grand total (dataset NULL) from one aggregation;
     # datasets are never NULL, so the total row cannot be confused with a group.
     counts = pending.join(per_resource, ["dataset", "resource_id"], "left").rollup("dataset").agg(
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"))
 
-    failures = docs.where(_failing()).select(
-        "dataset", "resource_id", "path", "member_name",
-        F.when(~F.col("archive_ok"), F.lit(L.UNPARSEABLE)).otherwise(F.col("status")).alias("error"),
-        F.coalesce(F.col("member_pos"), F.lit(-1)).alias("_pos"))
-    first = failures.groupBy("dataset", "resource_id").agg(
-        F.min_by(F.struct("path", "member_name", "error"), F.struct("path", "_pos")).alias("_f"))
+    first = docs.where(F.col("status") != L.OK).groupBy("dataset", "resource_id").agg(
+        F.min_by(F.struct("path", "member_name", F.col("status").alias("error")),
+                 F.struct("path", F.coalesce("member_pos", F.lit(-1)))).alias("_f"))
     first = first.select("dataset", "resource_id", "_f.path", "_f.member_name", "_f.error")
     has_file = files.select("dataset", "resource_id").distinct()
     missing = pending.join(has_file, ["dataset", "resource_id"], "left_anti").select(
@@ -211,4 +184,4 @@ def plan_from_documents(pending: DataFrame, files: DataFrame, docs: DataFrame) -
 
     finished = pending.join(errors.select("dataset", "resource_id"), ["dataset", "resource_id"],
                             "left_anti").select("dataset", "resource_id", F.col("name").alias("resource_name"))
-    return IngestPlan(pending, files, docs, records, latest, counts, errors, finished)
+    return IngestPlan(pending, files, latest, counts, errors, finished)

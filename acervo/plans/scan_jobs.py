@@ -3,36 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from acervo.operators import ingest as IG
 from acervo.sources import landed as L
 from acervo.sources.tables import read_decisions, read_table
 
 
-def _documents(spark, folder) -> DataFrame:
-    return L.parse_documents(L.landed_documents(read_table(spark, folder, "landed_files")))
+def _elements(spark, folder) -> DataFrame:
+    return L.elements(L.scan_files(read_table(spark, folder, "landed_files")))
 
 
 def json_scan(spark, folder) -> DataFrame:
     """One row per element of every landed JSON file that is a UTF-8 JSON array."""
-    docs = _documents(spark, folder).where(F.col("member_pos").isNull())
-    els = L.document_elements(docs, "path")
-    return els.select("path", F.col("element_pos").cast("int").alias("element_pos"), "record")
+    return _elements(spark, folder).where("member_pos IS NULL").select("path", "element_pos", "record")
 
 
 def zip_json_scan(spark, folder) -> DataFrame:
     """One row per element of every taken ``.json`` member of every landed archive."""
-    docs = _documents(spark, folder).where(F.col("member_pos").isNotNull())
-    els = L.document_elements(docs, "path", "member_pos", "member_name")
-    return els.select("path", "member_pos", "member_name", F.col("element_pos").cast("int").alias("element_pos"),
-                      "record")
+    return _elements(spark, folder).where("member_pos IS NOT NULL").select(
+        "path", "member_pos", "member_name", "element_pos", "record")
 
 
 def _records(spark, folder) -> DataFrame:
-    els = L.document_elements(_documents(spark, folder), "path", "member_pos")
-    return IG.normalize(els.withColumn("element_pos", F.col("element_pos").cast("int")),
-                        "path", "member_pos", "element_pos")
+    return IG.normalize(_elements(spark, folder), "path", "member_pos", "element_pos")
 
 
 def record_normalize(spark, folder) -> DataFrame:

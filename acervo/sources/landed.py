@@ -1,105 +1,200 @@
 """Landed files: JSON arrays and ZIP archives of JSON arrays.
 
-``landed_documents`` turns the landed-files table into one row per JSON
-document - a plain ``.json`` file, or a member of a ``.zip`` archive whose name
-ends in lower-case ``.json`` (in archive order; ``.JSON`` and other members are
-skipped).  Opening archives is the only step that needs Python (``zipfile``
-inside ``mapInPandas``); each archive is handled by one task, and a task emits
-the members of one archive at a time.
-
-``parse_documents`` validates and parses documents in Spark: the bytes must be
-UTF-8 and the text a JSON array.  Parsing goes through the variant type, so
-element types are known exactly: objects become ``map<string,string>`` records
-(strings unchanged, numbers and booleans in JSON form, lists and objects as
-compact JSON, null as NULL), anything else a NULL record.
+A document is a plain ``.json`` file, or a member of a ``.zip`` archive whose name ends in
+lower-case ``.json``, taken in archive order.  ``scan_files`` opens every file once, in the
+task that holds it, and gives a row for each document and, after it, a row for each element
+of its array.  Elements are decoded one at a time, so a document of hundreds of megabytes
+needs room for its text but not for its parsed values.  Every document is checked to its end
+before its first element is given out.
+
+An element that is an object becomes a ``map<string,string>``: strings unchanged, numbers as
+they are spelled, booleans in JSON form, lists and objects as compact JSON, null as NULL.  Of
+a repeated key the last value counts.  Any other element has a NULL record.
 """
 
 from __future__ import annotations
 
 import io
+import json
+import re
 import zipfile
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MEMBER_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
+from acervo.schema import LIST_KEYS
+
+# Document status values.
+OK, UNPARSEABLE, BAD_RECORD = "ok", "unparseable", "bad_record"
+
+_BATCH = 256
+_MAP = T.MapType(T.StringType(), T.StringType())
+_SCANNED = T.StructType([
     T.StructField("member_pos", T.IntegerType()),
     T.StructField("member_name", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-    T.StructField("archive_ok", T.BooleanType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("loaded", T.BooleanType()),
+    T.StructField("n_elements", T.LongType()),
+    T.StructField("element_pos", T.IntegerType()),
+    T.StructField("record", _MAP),
+    T.StructField("lists", _MAP),
 ])
+_ARROW_MAP = pa.map_(pa.string(), pa.string())
+_ARROW = [pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int32(), _ARROW_MAP, _ARROW_MAP]
+
+
+class Number(str):
+    """A JSON number as it is spelled."""
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_no_constant)
+_GAP = re.compile(r"[ \t\n\r]*")
+
+
+def array_elements(text: str) -> Iterator:
+    """The elements of a JSON array, one by one; a ValueError where the text is anything else."""
+    def after_gap(at: int) -> int:
+        return _GAP.match(text, at).end()
+
+    at = after_gap(0)
+    if text[at:at + 1] != "[":
+        raise ValueError("not an array")
+    at = after_gap(at + 1)
+    mark = text[at:at + 1]
+    if mark == "]":
+        at = after_gap(at + 1)
+    while mark != "]":
+        value, at = _DECODER.raw_decode(text, at)
+        yield value
+        at = after_gap(at)
+        mark = text[at:at + 1]
+        if mark not in (",", "]"):
+            raise ValueError("an array element is followed by neither comma nor bracket")
+        at = after_gap(at + 1)
+    if at < len(text):
+        raise ValueError("text after the array")
+
+
+def json_text(value, comma: str = ",", colon: str = ":") -> str:
+    """A decoded value as JSON, non-ASCII characters kept."""
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, list):
+        return "[" + comma.join(json_text(v, comma, colon) for v in value) + "]"
+    if isinstance(value, dict):
+        return "{" + comma.join(f"{json.dumps(k, ensure_ascii=False)}{colon}{json_text(v, comma, colon)}"
+                                for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _storable(text: str) -> str:
+    """Half a surrogate pair, which JSON can spell but UTF-8 cannot, becomes a question mark."""
+    return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
+
+
+def _as_map(element) -> list[tuple[str, str | None]] | None:
+    if not isinstance(element, dict):
+        return None
+    return list({_storable(k): None if v is None else _storable(v if isinstance(v, str) else json_text(v))
+                 for k, v in element.items()}.items())
+
+
+def _list_fields(element) -> list[tuple[str, str]] | None:
+    """The list fields as the store spells them: items joined by ', ', and nothing for an empty list."""
+    if not isinstance(element, dict):
+        return None
+    return [(k, _storable(json_text(element[k], ", ", ": ")) if element[k] else "") for k in LIST_KEYS
+            if isinstance(element.get(k), list)]
+
+
+def _checked(content: bytes | None) -> tuple[str, str, int]:
+    """Status, text and number of elements of a document."""
+    try:
+        text, count, status = (content or b"").decode("utf-8"), 0, OK
+        for element in array_elements(text):
+            count += 1
+            if not isinstance(element, dict) or element.get("id") is None:
+                status = BAD_RECORD
+        return status, text, count
+    except (ValueError, RecursionError):
+        return UNPARSEABLE, "[]", 0
+
+
+def _documents(path: str, content: bytes | None) -> Iterator[tuple[int | None, str | None, bytes | None]]:
+    """(position, name, content) of a file's documents; an unreadable archive is one without content."""
+    if path.endswith(".json"):
+        yield None, None, content
+    if not path.endswith(".zip"):
+        return
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+    except (zipfile.BadZipFile, ValueError, OSError, NotImplementedError):
+        yield None, None, None
+        return
+    # Entries, not names: two members may have the same name.
+    for at, entry in enumerate(e for e in archive.infolist() if e.filename.endswith(".json")):
+        try:
+            data = archive.read(entry)
+        except Exception:  # a damaged member can fail in any layer of its compression
+            data = None
+        yield at, entry.filename, data
+
+
+def _rows(path: str, content: bytes | None, records: bool) -> Iterator[tuple]:
+    whole = True
+    for member, name, data in _documents(path, content):
+        status, text, count = _checked(data)
+        whole = whole and status == OK
+        yield member, name, status, whole, count, None, None, None
+        if records:
+            for at, element in enumerate(array_elements(text)):
+                yield member, name, None, whole, None, at, _as_map(element), _list_fields(element)
+
+
+def scan_files(landed: DataFrame, *keep: str, records: bool = True) -> DataFrame:
+    """The documents and elements of all landed files, with their ``path`` and the ``keep`` columns.
+
+    A document's row has ``status`` (ok, unparseable, or bad_record when an element is no
+    object with a non-null id) and ``n_elements``; an element's row has ``element_pos`` from 0,
+    ``record`` and ``lists``, its list fields as they are stored.  ``loaded`` is true
+    in both when the document and all earlier ones of its file are ok: a broken member cuts
+    itself and the rest of its archive.  An archive that cannot be opened is one unparseable
+    document without a member position.  ``records=False`` leaves the elements out.
+    """
+    labels = landed.select("path", *keep)
+    width = len(labels.columns)
+    names = labels.columns + _SCANNED.names
 
+    def scan(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                rows: list[tuple] = []
 
-def _zip_members(batches):
-    """For each archive: its ``.json`` members in archive order, or one row marking it unreadable."""
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows = []
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    taken = [n for n in archive.namelist() if n.endswith(".json")]
-                    for pos, name in enumerate(taken):
-                        try:
-                            data = archive.read(name)
-                        except Exception:
-                            data = None
-                        rows.append((path, pos, name, data, True))
-                        if len(rows) >= 16:
-                            yield pd.DataFrame(rows, columns=_MEMBER_SCHEMA.names)
-                            rows = []
-            except Exception:
-                rows = [(path, None, None, None, False)]
-            if rows:
-                yield pd.DataFrame(rows, columns=_MEMBER_SCHEMA.names)
-
-
-def zip_members(landed: DataFrame) -> DataFrame:
-    """(path, member_pos, member_name, content, archive_ok) for the taken members of every archive."""
-    zips = landed.where(F.col("path").endswith(".zip")).select("path", "content")
-    return zips.mapInPandas(_zip_members, _MEMBER_SCHEMA)
-
-
-def landed_documents(landed: DataFrame) -> DataFrame:
-    """One row per JSON document with ``path``, ``member_pos``/``member_name`` (NULL for plain
-    files), ``content`` and ``archive_ok`` (false for an archive that cannot be opened)."""
-    plain = landed.where(F.col("path").endswith(".json")).select(
-        "path", F.lit(None).cast("int").alias("member_pos"), F.lit(None).cast("string").alias("member_name"),
-        "content", F.lit(True).alias("archive_ok"))
-    return plain.unionByName(zip_members(landed))
-
+                def packed() -> pa.RecordBatch:
+                    copies = [c.take(pa.array([i] * len(rows))) for c in batch.columns[:width]]
+                    return pa.RecordBatch.from_arrays(
+                        copies + [pa.array(c, t) for c, t in zip(zip(*rows), _ARROW)], names)
 
-# Document status values.
-OK, UNPARSEABLE, BAD_RECORD = "ok", "unparseable", "bad_record"
+                for row in _rows(batch.column(0)[i].as_py(), batch.column(width)[i].as_py(), records):
+                    rows.append(row)
+                    if len(rows) == _BATCH:
+                        yield packed()
+                        rows = []
+                if rows:
+                    yield packed()
 
+    return landed.select("path", *keep, "content").mapInArrow(scan, T.StructType(labels.schema.fields + _SCANNED.fields))
 
-def _element_is_record(e) -> F.Column:
-    is_object = F.schema_of_variant(e).startswith("OBJECT")
-    id_value = F.try_variant_get(e, "$.id", "string")
-    return is_object & id_value.isNotNull()
 
+def documents(scanned: DataFrame) -> DataFrame:
+    return scanned.where("element_pos IS NULL")
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Adds ``elements`` (array<variant>, NULL unless a UTF-8 JSON array) and ``status``.
 
-    ``status`` is ``unparseable`` for bytes that are not UTF-8 or text that is
-    not a JSON array, ``bad_record`` when some element is not an object or has
-    no non-null id, else ``ok``.
-    """
-    text = F.when(F.is_valid_utf8(F.col("content")), F.col("content").cast("string"))
-    parsed = F.try_parse_json(text)
-    is_array = F.schema_of_variant(parsed).startswith("ARRAY")
-    elements = F.when(is_array, parsed.cast("array<variant>"))
-    out = documents.withColumn("elements", elements)
-    bad = F.exists(F.col("elements"), lambda e: ~_element_is_record(e))
-    status = (F.when(F.col("elements").isNull(), F.lit(UNPARSEABLE))
-              .when(bad, F.lit(BAD_RECORD)).otherwise(F.lit(OK)))
-    return out.withColumn("status", status).drop("content")
-
-
-def document_elements(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per array element: ``element_pos`` from 0, the variant ``element`` and its ``record`` map."""
-    exploded = parsed.select(*keep, F.posexplode(F.col("elements")).alias("element_pos", "element"))
-    return exploded.withColumn("record", F.try_variant_get(F.col("element"), "$", "map<string,string>"))
+def elements(scanned: DataFrame) -> DataFrame:
+    return scanned.where("element_pos IS NOT NULL")

@@ -8,7 +8,7 @@ import zipfile
 import pytest
 
 from acervo.operators import catalog as CT
-from acervo.operators.ingest import plan_ingest, upsert_latest
+from acervo.operators.ingest import normalize, plan_ingest, upsert_latest
 from acervo.schema import CATALOG_SCHEMA, DECISION_COLUMNS, LANDED_SCHEMA, LEDGER_SCHEMA
 from acervo.sources import landed as L
 
@@ -52,9 +52,7 @@ def test_defaults_nulls_and_lists(spark):
         {"id": "8", "referenciasLegislativas": None, "acordaosSimilares": "x", "extra": 1},
     ], ensure_ascii=False).encode()
     landed = _landed(spark, [("landing/a/r1/f.json", DS, "r1", content)])
-    docs = L.parse_documents(L.landed_documents(landed))
-    from acervo.operators.ingest import normalize
-    rows = {r["id"]: r for r in normalize(L.document_elements(docs, "path")).collect()}
+    rows = {r["id"]: r for r in normalize(L.elements(L.scan_files(landed))).collect()}
     assert rows["7"]["ementa"] == "" and rows["7"]["notas"] is None
     assert rows["007"]["ementa"] is None
     assert rows["007"]["referencias_legislativas"] == '["ação", "b"]'
@@ -124,6 +122,45 @@ def test_unknown_dataset(spark):
 def test_truncated_and_non_utf8_are_unparseable(spark):
     landed = _landed(spark, [("p/1.json", DS, "r", b"[{\"id\": 1}"), ("p/2.json", DS, "r", b"\xff\xfe[]"),
                              ("p/3.json", DS, "r", b"{\"id\": 1}"), ("p/4.json", DS, "r", b"[1, {\"id\": 2}]")])
-    st = {r["path"]: r["status"] for r in L.parse_documents(L.landed_documents(landed)).collect()}
+    st = {r["path"]: r["status"] for r in L.documents(L.scan_files(landed)).collect()}
     assert st == {"p/1.json": "unparseable", "p/2.json": "unparseable", "p/3.json": "unparseable",
                   "p/4.json": "bad_record"}
+
+
+def _elements(spark, *files):
+    landed = _landed(spark, [(path, DS, "r", content) for path, content in files])
+    return L.elements(L.scan_files(landed)).orderBy("path", "member_pos", "element_pos").collect()
+
+
+def test_text_after_the_array_is_an_error_but_space_is_not(spark):
+    rows = _elements(spark, ("p/1.json", b'[{"id":"1"}] xyz'), ("p/2.json", b' [{"id":"2"} ] \n'), ("p/3.json", b'[{"id":"3"},]'))
+    assert [r["record"] for r in rows] == [{"id": "2"}]
+
+
+def test_last_value_of_a_repeated_key_and_numbers_as_spelled(spark):
+    (row,) = _elements(spark, ("p/1.json", b'[{"id":10.0,"a":1,"a":1e3,"b":[1.50,{"c":true}],"d":null}]'))
+    assert row["record"] == {"id": "10.0", "a": "1e3", "b": '[1.50,{"c":true}]', "d": None}
+
+
+def test_control_characters_in_lists_are_escaped_in_lower_case(spark):
+    content = b'[{"id":"1","referenciasLegislativas":["a\\u001Fb\\n", "\\"c\\\\"],"acordaosSimilares":"[]"}]'
+    landed = _landed(spark, [("p/1.json", DS, "r", content)])
+    row = normalize(L.elements(L.scan_files(landed))).first()
+    assert row["referencias_legislativas"] == '["a\\u001fb\\n", "\\"c\\\\"]'
+    assert row["acordaos_similares"] == "[]"
+
+
+def test_members_of_one_name_keep_their_own_content(spark):
+    with pytest.warns(UserWarning):
+        archive = _zip([("a.json", b'[{"id":"1"}]'), ("a.json", b'[{"id":"2"}]')])
+    rows = _elements(spark, ("p/a.zip", archive), ("p/b.zip", b"no archive"))
+    assert [(r["member_pos"], r["record"]["id"]) for r in rows] == [(0, "1"), (1, "2")]
+
+
+def test_a_document_over_128_mib_is_read_whole():
+    # Called without Spark: the same code runs in the tasks.
+    record = b'{"id":"1","ementa":"' + b"a" * (1 << 20) + b'"}'
+    content = b"[" + b",".join([record] * 135) + b"]"
+    assert len(content) > 128 << 20
+    rows = list(L._rows("p/1.json", content, True))
+    assert rows[0][2:5] == (L.OK, True, 135) and len(rows) == 136
