@@ -74,7 +74,7 @@ def _phrase_specs(words: tuple[str, ...], last_is_prefix: bool) -> list[tuple[st
 
 
 def _sum_sql(parts: list[str]) -> str:
-    return "(" + " + ".join(parts) + ")"
+    return "(" + " + ".join(parts or ["0"]) + ")"
 
 
 # ---------------------------------------------------------------------------
@@ -113,7 +113,7 @@ class Leaf(Query):
         self.key = f"q{next(_ids)}"
 
     def field_names(self) -> tuple[str, ...]:
-        return tuple(self.fields) if self.fields else INDEXED_FIELDS
+        return INDEXED_FIELDS if self.fields is None else self.fields
 
     def specs(self) -> list[tuple[str, str]]:
         raise NotImplementedError
@@ -152,7 +152,7 @@ class Term(Leaf):
         if len(toks) != 1:
             raise ValueError(f"a term must be one token, got {word!r}")
         self.word = toks[0]
-        self.fields = tuple(fields) if fields else None
+        self.fields = None if fields is None else tuple(fields)
 
     def specs(self):
         return [("t", self.word)]
@@ -169,7 +169,7 @@ class Prefix(Leaf):
         if len(toks) != 1:
             raise ValueError(f"a prefix must be one token, got {stem!r}")
         self.stem = toks[0]
-        self.fields = tuple(fields) if fields else None
+        self.fields = None if fields is None else tuple(fields)
 
     def specs(self):
         return [("p", self.stem)]
@@ -189,7 +189,7 @@ class Phrase(Leaf):
             raise ValueError(f"empty phrase {text!r}")
         self.prefix_last = prefix_last
         self.initial = initial
-        self.fields = tuple(fields) if fields else None
+        self.fields = None if fields is None else tuple(fields)
 
     def specs(self):
         return _phrase_specs(self.words, self.prefix_last)
@@ -212,7 +212,11 @@ class Phrase(Leaf):
 
 
 class Near(Leaf):
-    """Phrases in one field, in any order, with at most ``distance`` tokens between them."""
+    """Phrases in one field, in any order, all in one window.
+
+    A window ends where its last phrase starts; at most ``distance`` tokens lie between
+    the end of any other phrase and that place.
+    """
 
     def __init__(self, phrases, distance: int = 10, fields=None) -> None:
         super().__init__()
@@ -222,7 +226,7 @@ class Near(Leaf):
         self.distance = int(distance)
         if self.distance < 0:
             raise ValueError("distance must not be negative")
-        self.fields = tuple(fields) if fields else None
+        self.fields = None if fields is None else tuple(fields)
 
     def specs(self):
         return [sp for ph in self.phrases for sp in ph.specs()]
@@ -230,18 +234,22 @@ class Near(Leaf):
     def n_units(self) -> int:
         return len(self.phrases)
 
-    def _near_slots(self, env, field_name: str, me: int, other: int) -> str:
-        """Start positions that phrase ``me`` may take to be close to some occurrence of ``other``."""
-        la, lb, n = len(self.phrases[me].words), len(self.phrases[other].words), self.distance
-        window = f"concat(sequence(w - {la + n}, w - {la}), sequence(w + {lb}, w + {lb + n}))"
-        return f"flatten(transform({self.phrases[other].starts(env, field_name)}, w -> {window}))"
+    def _last_starts(self, env, field_name: str, last: int) -> str:
+        """Starts of phrase ``last`` with every other phrase at or before them and near enough."""
+        starts = self.phrases[last].starts(env, field_name)
+        for ph in (p for j, p in enumerate(self.phrases) if j != last):
+            after = f"transform({ph.starts(env, field_name)}, q -> sequence(q, q + {len(ph.words) + self.distance}))"
+            starts = f"array_intersect({starts}, flatten({after}))"
+        return starts
 
     def _qualifying(self, env, field_name: str, idx: int) -> str:
-        starts = self.phrases[idx].starts(env, field_name)
-        for j in range(len(self.phrases)):
-            if j != idx:
-                starts = f"array_intersect({starts}, {self._near_slots(env, field_name, idx, j)})"
-        return f"size({starts})"
+        """How many occurrences of a phrase lie in a window that holds all phrases."""
+        reach = len(self.phrases[idx].words) + self.distance
+        inside = [self._last_starts(env, field_name, idx)]
+        for last in (j for j in range(len(self.phrases)) if j != idx):
+            before = f"transform({self._last_starts(env, field_name, last)}, w -> sequence(w - {reach}, w))"
+            inside.append(f"array_intersect({self.phrases[idx].starts(env, field_name)}, flatten({before}))")
+        return f"size(array_distinct(concat({', '.join(inside)})))"
 
     def units(self, env):
         out = []

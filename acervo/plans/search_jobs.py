@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acervo.functions.notation import parse
 from acervo.operators import facets as FC
 from acervo.operators import search as S
 from acervo.schema import DECISION_COLUMNS
@@ -115,6 +116,17 @@ def search_by_date(spark, folder, words=("dano", "moral"), limit: int = 20, **fi
     return S.top_by_date(ranked, limit)
 
 
+def typed_search(spark, folder, text: str = 'ementa : ("dano moral" OR consumi*) NOT material', judge: str | None = None,
+                 klass: str | None = "resp", since: str | None = "2015", order: str = "data", limit: int = 20) -> DataFrame:
+    """One search as a user types it, with filters, order and limit: full records with their rank.
+
+    ``order`` "data" puts the newest first, anything else the most relevant.  A text that is
+    not valid notation raises ``NotationError``.
+    """
+    found = S.ranked_matches(read_decisions(spark, folder), parse(text), judge=judge, klass=klass, since=since)
+    return (S.top_by_date if order == "data" else S.top_by_relevance)(found, limit)
+
+
 def result_listing(spark, folder, words=("dano", "moral"), limit: int = 20) -> DataFrame:
     """The result list of the default search: position from 1 and the shown columns."""
     keep = ("id", "sigla_classe", "ministro_relator", "data_decisao", "ementa")

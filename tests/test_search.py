@@ -1,5 +1,8 @@
+import itertools
+
 import pytest
 
+from acervo.functions.notation import NotationError, parse
 from acervo.operators import search as S
 from acervo.schema import DECISION_COLUMNS
 from acervo.sources.tables import read_decisions
@@ -78,3 +81,34 @@ def test_search_sees_added_files(spark, sf_tiny, tmp_path):
         found = S.ranked_matches(read_decisions(spark, str(tmp_path)), S.term("dano")).count()
         assert found == copies * S.matches(store, S.term("dano")).count() > 0
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
+def _texts(spark, *headnotes):
+    rows = [tuple(str(i) if c == "id" else h if c == "ementa" else None for c in DECISION_COLUMNS)
+            for i, h in enumerate(headnotes, 1)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in DECISION_COLUMNS))
+
+
+def test_three_phrases_lie_in_one_window_in_any_order(spark):
+    store = _texts(spark,
+                   "aaa x bbb x ccc",          # two words between aaa and the start of ccc besides bbb
+                   "bbb x x x aaa x x x ccc",  # each pair of neighbours is near, but not all three
+                   "ccc aaa bbb",
+                   "aaa bbb x x x x x x ccc aaa x x bbb")
+    for words in itertools.permutations(["aaa", "bbb", "ccc"]):
+        assert ids(S.matches(store, S.near(*words, distance=3))) == ["1", "3", "4"]
+        assert ids(S.matches(store, S.near(*words, distance=2))) == ["3"]
+
+
+def test_prefix_inside_near(spark):
+    store = _texts(spark, "consumidor x dano", "consumi x x x x dano", "consumo dano")
+    assert ids(S.matches(store, parse("NEAR(consumi* dano, 2)"))) == ["1"]
+
+
+def test_field_limits_on_brackets(corpus):
+    assert ids(S.matches(corpus, parse("ementa : (moral OR lucro)"))) == ids(
+        S.matches(corpus, S.any_of("moral", "lucro", fields=["ementa"])))
+    assert ids(S.matches(corpus, parse("ementa : (notas : moral OR decisao : moral)"))) == []
+    for bad in ["dano (moral)", "(dano) moral", "dano ementa : (moral)", "tema : (dano)", "ementa : "]:
+        with pytest.raises(NotationError):
+            parse(bad)
