@@ -30,15 +30,23 @@ _ALNUM, _OTHER = r"[^\W_¹²³]", rf"(?:[^\w{SPACE}]|[_¹²³])"
 _STRETCH = rf"{SPACE}*(?:{_ALNUM}+|{_OTHER}+)|{SPACE}+"
 # A piece like this would run across two stretches.
 _CROSSING = rf"[^{SPACE}\n]{SPACE}|{_ALNUM}(?!\n){_OTHER}|(?!\n){_OTHER}{_ALNUM}"
-_CACHED_WORDS = 600_000
+# Kept words and pairs take about 100 MB in a worker.  Words are kept in two halves: when the
+# newer one is full, words not used since the last change are forgotten.
+_CACHED_WORDS = 200_000
+_CACHED_PAIRS = 1 << 17
 _CACHED_LENGTH = 48
 
 
+@cache
+def library(model_file: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+
 class PieceEncoder:
     """Ids of a text as the SentencePiece library gives them, without begin and end ids."""
 
     def __init__(self, model_file: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.model = library(model_file)
         m, self.ids, self.scores, self.bytes = self.model, {}, {}, {}
         for i in range(m.get_piece_size()):
             piece = m.id_to_piece(i)
@@ -55,8 +63,9 @@ class PieceEncoder:
         inside = "\n".join(self.ids)
         cut = not re.search(_CROSSING, inside)
         self.stretches = re.compile(_STRETCH if cut else "(?s).+").findall
-        self.follows = lru_cache(1 << 19)(self.stays_apart)
+        self.follows = lru_cache(_CACHED_PAIRS)(self.stays_apart)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """The characters of a short text after all merges, best score first, then leftmost."""
@@ -98,10 +107,11 @@ class PieceEncoder:
         for word in self.stretches(SPACE + text.replace(" ", SPACE)) if text else ():
             ids = known.get(word)
             if ids is None:
-                ids = self.stretch(word)
+                ids = self.older.pop(word, None) or self.stretch(word)
                 if len(word) <= _CACHED_LENGTH:
-                    if len(known) >= _CACHED_WORDS:
-                        known.clear()
+                    if 2 * len(known) >= _CACHED_WORDS:
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[word] = ids
             parts.append(ids)
         return b"".join(parts)
@@ -135,7 +145,7 @@ def decoded(ids: Column | str, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        model = encoder(model_file).model
+        model = library(model_file)
         return pa.array([model.decode(x.as_py() or []) for x in column], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
