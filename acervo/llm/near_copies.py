@@ -16,6 +16,11 @@ share a sketch, documents are compared with a leader, the one that shares most s
 with others.  Documents that match nobody become leaders in turn, up to four times as many
 in each round, until every document is linked or was compared with its whole bucket.  So a
 large group costs a few comparisons for each member, not one for each pair.
+
+Successive versions of a text can then still lie in several groups, because a linked document
+no longer looked for others.  So where a bucket holds members of different groups, these are
+compared too, a few of them with all others first, until all members of a bucket are in one
+group or no pair from two groups is left to compare.
 """
 
 from __future__ import annotations
@@ -122,19 +127,21 @@ def _words(text: str | None) -> bytes:
 
 
 def _sketched(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """(doc, same, keys): a digest that copies share, and the sketches."""
+    """(doc, same, size, keys): a digest that copies share, the number of shingles, and the sketches."""
 
-    @F.arrow_udf("struct<same:binary,keys:array<bigint>>")
+    @F.arrow_udf("struct<same:binary,size:int,keys:array<bigint>>")
     def sketch(column: pa.Array) -> pa.Array:
-        same, keys = [], []
+        same, size, keys = [], [], []
         for value in column:
             own = _words(value.as_py())
             same.append(hashlib.blake2b(own or b"\0" + value.as_py().encode("utf-8", "replace"), digest_size=16).digest())
-            keys.append(sketches(shingles(own)))
+            runs = shingles(own)
+            size.append(len(runs))
+            keys.append(sketches(runs))
         offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(same, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-            ["same", "keys"])
+            [pa.array(same, pa.binary()), pa.array(size, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
+            ["same", "size", "keys"])
 
     return docs.where(F.col(text).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), sketch(F.col(text).cast("string")).alias("s")).select("doc", "s.*")
@@ -155,8 +162,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     return both.select("a", "b", similarity("left", "right").alias("similarity")).where(F.col("similarity") >= at_least)
 
 
-def _links(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
-    """(a, b): similar pairs, until every bucket member has one or met its whole bucket.
+def _links(members: DataFrame, texts: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
+    """(a, b): similar pairs, until every bucket member has one or met its whole bucket; and (key, doc) of those that did.
 
     ``members`` has (key, doc, n, shared): a bucket, a document in it, the bucket's size and
     the sum of the sizes of all the document's buckets.
@@ -175,10 +182,41 @@ def _links(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
         waiting = stored(members.where("n > 2").join(linked, "doc", "left_anti").join(
             led.withColumnRenamed("leader", "doc"), ["key", "doc"], "left_anti"), "waiting")
         if waiting.isEmpty():
-            return links
+            return links, led.withColumnRenamed("leader", "doc")
         count = min(4 * count, 64)
 
 
+def _groups(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
+    """(node, component) of the linked documents, when no pair of a bucket is left that could join two groups.
+
+    ``members`` is that of ``_links``, with each document's number of shingles as ``size``.  In every
+    round some members of a bucket are compared with those of other groups and then leave it, eight
+    times as many in each round, so the rounds grow with the logarithm of the largest bucket.
+    """
+    links, led = _links(members, texts, at_least)
+    groups, count = connected_components(links), 8
+    rest = members.where("n > 2").join(led, ["key", "doc"], "left_anti").select("key", "doc", "size")
+    while True:
+        grouped = rest.join(groups.withColumnRenamed("node", "doc"), "doc")
+        mixed = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+        rest = stored(grouped.join(mixed.where("least != most").select("key", "n"), "key"), "mixed")
+        if rest.isEmpty():
+            return groups
+        leads = F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) * F.col("n") < (count << 20)
+        # A large bucket is met in parts, so that no task gets all of its pairs.
+        parts = F.ceil(F.col("n") / 256).cast("int")
+        leaders = rest.where(leads).select("key", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("doc").alias("leader"),
+                                           F.col("size").alias("length"), F.col("component").alias("own"))
+        alike = F.least("size", "length") >= at_least * F.greatest("size", "length")
+        pairs = stored(rest.withColumn("part", F.pmod(F.hash("doc"), parts)).join(leaders, ["key", "part"]).where(
+            (F.col("component") != F.col("own")) & alike).select(
+            F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
+        found = stored(_similar(pairs, texts, at_least).select("a", "b"), "links")
+        if not found.isEmpty():
+            groups = connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        rest, count = rest.where(~leads).select("key", "doc", "size"), 8 * count
+
+
 def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", at_least: float = SIMILARITY) -> DataFrame:
     """(key, class_id): every document's group of near copies, named by a member's key.
 
@@ -188,15 +226,14 @@ def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     their names.  An empty table gives an empty one.
     """
     known = stored(_sketched(docs, text, key), "sketches")
-    firsts = stored(known.groupBy("same").agg(F.min(F.struct("doc", "keys")).alias("f")).select("same", "f.*"), "firsts")
-    entries = firsts.select("doc", F.explode("keys").alias("key"))
+    firsts = stored(known.groupBy("same").agg(F.min(F.struct("doc", "size", "keys")).alias("f")).select("same", "f.*"), "firsts")
+    entries = firsts.select("doc", "size", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(entries.join(shared, "key"), "buckets")
     crowd = stored(buckets.groupBy("doc").agg(F.sum("n").alias("shared")), "crowd")
     texts = stored(docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text")).join(
         sent_if_small(crowd.select("doc")), "doc", "left_semi"), "texts")
-    links = _links(stored(buckets.join(crowd, "doc"), "members"), texts, at_least)
-    merged = connected_components(links).withColumnRenamed("node", "doc")
+    merged = _groups(stored(buckets.join(crowd, "doc"), "members"), texts, at_least).withColumnRenamed("node", "doc")
     classes = firsts.join(merged, "doc", "left").select("same", F.coalesce("component", "doc").alias("class_id"))
     alone = docs.where(F.col(text).isNull() & F.col(key).isNotNull()).select(F.col(key), F.col(key).alias("class_id"))
     return known.join(classes, "same").select(F.col("doc").alias(key), "class_id").unionByName(alone)

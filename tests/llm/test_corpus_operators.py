@@ -91,6 +91,26 @@ def test_near_copies_in_a_crowd(spark):
     assert near_copies.near_copy_classes(table(spark, texts)).select("class_id").distinct().count() == 1
 
 
+def test_near_copies_in_successive_versions(spark):
+    """Classes are the components of all similar pairs that share a sketch."""
+    texts = []
+    for chain in range(6):
+        own, version = random.Random(chain), prose(300, 900 + chain).split(" ")
+        for _ in range(40):
+            texts.append(" ".join(version))
+            for at in own.sample(range(len(version)), 5):
+                version[at] = f"new{own.randrange(10 ** 6)}"
+    runs = [near_copies.shingles(near_copies._words(t)) for t in texts]
+    keys = [set(near_copies.sketches(r).tolist()) for r in runs]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and keys[a] & keys[b] and near_copies.alignment(runs[a], runs[b]) >= near_copies.SIMILARITY:
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    got = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+
+
 def test_alignment_counts_shingles_in_order():
     a, b = (near_copies.shingles(t.encode()) for t in ("a b c d e f g h", "a b c d e f g x"))
     assert len(a) == 4 and near_copies.alignment(a, b, 0.5) == pytest.approx(3 / 5)
