@@ -10,7 +10,7 @@ scored with one look-up for each word.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -25,12 +25,17 @@ SAMPLE = 2000
 THRESHOLD = 0.3
 # Averages are multiplied by this, so that one telling word among hundreds can decide.
 SCALE = 100.0
+# Words of more bytes, such as sentences in scripts without spaces, hardly ever come again as a whole.
+LONG = 64
 
 
-def subwords(word: bytes) -> list[int]:
+def subwords(word: bytes) -> Iterator[int]:
     """Bucket numbers of a word and of its 4- and 5-byte n-grams, with marks at both ends."""
-    marked = b"<" + word[:64] + b">"
-    return [crc32(marked) % BUCKETS] + [crc32(marked[i:i + n]) % BUCKETS for n in (4, 5) for i in range(len(marked) - n + 1)]
+    marked = b"<" + word + b">"
+    yield crc32(marked) % BUCKETS
+    for n in (4, 5):
+        for i in range(len(marked) - n + 1):
+            yield crc32(marked[i:i + n]) % BUCKETS
 
 
 class Model:
@@ -43,15 +48,22 @@ class Model:
     def __getstate__(self):
         return {"weights": self.weights, "constant": self.constant, "known": {}}
 
+    def _value(self, word: bytes) -> float:
+        return sum(map(self.weights.__getitem__, subwords(word))) / max(1, 2 * len(word) - 2)
+
     def score(self, text: str | None) -> float:
-        """The probability of label 1; a text without words gets that of the constant alone."""
+        """The probability of label 1; a text without words gets that of the constant alone.
+
+        Long words are not remembered, so memory does not grow with them.
+        """
         known, different = self.known, set(words(text))
         if len(known) > 600_000:
             known.clear()
+        number, long = len(different), [w for w in different if len(w) > LONG]
+        different.difference_update(long)
         for word in (w for w in different if w not in known):
-            parts = subwords(word)
-            known[word] = sum(map(self.weights.__getitem__, parts)) / len(parts)
-        total = SCALE * sum(map(known.__getitem__, different)) / max(1, len(different)) + self.constant
+            known[word] = self._value(word)
+        total = SCALE * (sum(map(known.__getitem__, different)) + sum(map(self._value, long))) / max(1, number) + self.constant
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
@@ -67,15 +79,15 @@ def _flat(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def fitted(texts: list[str | None], labels: list[int], size: int = 3, rounds: int = 60, decay: float = 0.02, seed: int = 1) -> Model:
     """Train on texts and their labels; with one kind of label only, every score is near that label.
 
-    Words of a single text only count for its length.
+    Words of a single text only count for its length, unless they are long: those share n-grams with others.
     """
     random = np.random.default_rng(seed)
     bags = [dict.fromkeys(words(t)) for t in texts]
     found = Counter(w for bag in bags for w in bag)
-    numbers = {w: i for i, w in enumerate(w for w, n in found.items() if n > 1)}
+    numbers = {w: i for i, w in enumerate(w for w, n in found.items() if n > 1 or len(w) > LONG)}
     used, text_of, _ = _flat([numbers[w] for w in bag if w in numbers] for bag in bags)
     text_share = np.array([SCALE / max(1, len(bag)) for bag in bags])
-    parts, word_of, word_share = _flat(map(subwords, numbers))
+    parts, word_of, word_share = _flat(np.fromiter(subwords(w), np.int32) for w in numbers)
     target = np.eye(2)[np.array(labels, np.int64)] if len(labels) else np.zeros((0, 2))
     state = [random.normal(0, 0.1, (size, BUCKETS)), random.normal(0, 1, (2, size)), np.log(target.mean(0) + 1e-3) if len(labels) else np.zeros(2)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in state]

@@ -206,6 +206,19 @@ def test_quality_measures(spark):
     assert verdicts == [True, False, False, False, True, False, True, True]
 
 
+def test_toxicity_late_in_texts_without_spaces():
+    """The texts and the insult in them are made up, of random characters."""
+    known = ["".join(chr(0x4E00 + ord(c)) for c in word) for word in VOCABULARY]
+
+    def text(seed, toxic):
+        own = random.Random(seed)
+        return "".join(own.choices(known, k=20)) + ("\u9f98\u9f49\u9f96\u9f97" if toxic else "") + "".join(own.choices(known, k=5))
+
+    model = toxicity.fitted([text(s, s % 2) for s in range(2000)], [s % 2 for s in range(2000)])
+    assert np.mean([(model.score(text(s, s % 2)) >= 0.5) == s % 2 for s in range(1000, 1200)]) > 0.95
+    assert not any(len(w) > toxicity.LONG for w in model.known)
+
+
 def test_toxicity_of_unseen_spellings(spark):
     """The insults are made up; the held-out texts use endings that training never saw."""
     ends = [a + b for a in "abcdefgh" for b in "rstlnm"]
