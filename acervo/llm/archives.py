@@ -22,6 +22,7 @@ from acervo.llm.shared_files import TaskFile, located
 from acervo.session import new_run_dir, sent_if_small, stored
 
 RANGE = 16 << 20
+STEP = 1 << 16
 SMALLEST_REVISIT = 100
 _HEAD = b"WARC/1."
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -84,7 +85,16 @@ def _head_at(data: bytes, at: int) -> tuple[int, int] | None:
     return None if size is None else (end + 4, end + 4 + size)
 
 
-def _jumps(ranges: DataFrame, longest_head: int) -> DataFrame:
+def _with_head(stream, data: bytes, at: int) -> bytes:
+    """``data``, read on in growing steps until the head at ``at`` ends in it or the file does."""
+    step = STEP
+    while data.find(b"\r\n\r\n", at) < 0 and (more := stream.read(step)):
+        at, step = max(at, len(data) - 3), 2 * step
+        data += more
+    return data
+
+
+def _jumps(ranges: DataFrame) -> DataFrame:
     """(file, at, next): where the chain from each candidate head leaves the range."""
 
     def find(batches):
@@ -93,9 +103,10 @@ def _jumps(ranges: DataFrame, longest_head: int) -> DataFrame:
                 system, path = located(r["file"])
                 with system.open_input_file(path) as stream:
                     stream.seek(r["begin"])
-                    data = stream.read(r["end"] - r["begin"] + longest_head)
+                    data = stream.read(r["end"] - r["begin"] + STEP)
+                    at = data.rfind(_HEAD, 0, r["end"] - r["begin"] + len(_HEAD) - 1)
+                    data = _with_head(stream, data, at) if at >= 0 else data
                 leaves: dict[int, int] = {}
-                at = data.rfind(_HEAD, 0, r["end"] - r["begin"] + len(_HEAD) - 1)
                 while at >= 0:
                     if found := _head_at(data, at):
                         after = found[1] + 4 + r["begin"]
@@ -108,12 +119,12 @@ def _jumps(ranges: DataFrame, longest_head: int) -> DataFrame:
     return ranges.mapInArrow(find, "file string, at bigint, next bigint")
 
 
-def range_entries(archives: DataFrame, range_bytes: int = RANGE, longest_head: int = 1 << 16) -> DataFrame:
+def range_entries(archives: DataFrame, range_bytes: int = RANGE) -> DataFrame:
     """(file, at, end): the first true record of each range of bytes in which a record begins."""
     begins = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("begin")
     ranges = stored(archives.where("length > 0").select("file", "length", begins).select(
         "file", "begin", F.least(F.col("begin") + range_bytes, "length").alias("end")), "ranges")
-    jumps = stored(_jumps(ranges.repartition(max(1, ranges.count())), longest_head), "jumps")
+    jumps = stored(_jumps(ranges.repartition(max(1, ranges.count()))), "jumps")
     reached, size = archives.where("length > 0").select("file", F.lit(0).cast("long").alias("at")), 0
     while True:
         there = reached.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
@@ -148,8 +159,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE) -> DataFrame:
                     at, size = r["at"], stream.size()
                     while at < r["end"]:
                         stream.seek(at)
-                        data = stream.read(1 << 16)
-                        found = _head_at(data, 0) if data.startswith(_HEAD) else None
+                        data = stream.read(STEP)
+                        found = _head_at(data := _with_head(stream, data, 0), 0) if data.startswith(_HEAD) else None
                         if not found or at + found[1] + 4 > size:
                             raise ValueError(f"{r['file']} has no whole record at {at}")
                         if found[1] > len(data):

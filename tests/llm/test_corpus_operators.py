@@ -5,6 +5,7 @@ import random
 import re
 import struct
 import zlib
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
@@ -247,6 +248,16 @@ def test_shards(spark):
     assert shard_tree.placed(odd, tree).count() == 3 and shard_tree.placed(odd.limit(0), tree).count() == 0
 
 
+def test_archives_with_long_urls(spark):
+    urls = ["http://a.example/1", "data:," + "é" * 12000, "http://a.example/3", "http://a.example/" + "x" * 300000, "http://a.example/5"]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)], "page_id bigint, url string, html string").coalesce(1)
+    files = archives.write_archives(pages, new_run_dir(spark, "warc"))
+    for size in (5000, 16 << 20):
+        rows = {r["record_id"]: r for r in archives.read_archives(files, size).collect()}
+        assert [unquote(rows[f"<urn:page:{i}>"]["target_uri"]) for i in range(len(urls))] == urls
+        assert [rows[f"<urn:page:{i}>"]["payload"] for i in range(len(urls))] == [f"page {i}".encode() for i in range(len(urls))]
+
+
 def test_archives_with_record_heads_inside_pages(spark):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     html = [None, "", "short", fake * 3, "x" * 70000 + fake, prose(50, 1), prose(50, 1), "é" * 60, fake + "WARC/1.1\r\nContent-Length: 99999999\r\n\r\n"] * 3
