@@ -1,8 +1,8 @@
 """Judge documents line by line: clean first, then reject what loses too much text.
 
 A line fails when it is made of signs more than of words (punctuation), when it looks like a
-menu (navigation), or when it is a licence, copyright or cookie notice (boilerplate).  Failed
-lines are removed; a document that keeps under half of the characters in its words is
+menu (navigation), or when it is a licence, copyright or cookie notice (boilerplate); a long
+line that only mentions such a thing is text.  Failed lines are removed; a document that keeps under half of the characters in its words is
 rejected, as is one with fewer than 20 words or with too many repeated runs of words.
 
 Everything is a Spark expression over one row.  Arrays that several steps need are bound
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = 8
+# A line is a notice if it has a notice's phrase for every so many characters.
+NOTICE_CHARS = 200
 _BLANK = r"[\x20\x09-\x0D]+"
 _NOTICE = (r"(?i)\b(all rights reserved|licensed under|released under the|under the terms of the|copyright (\(c\)|©|\d)"
            r"|cookie policy|uses cookies|privacy policy|terms of (use|service)|enable javascript)")
@@ -59,7 +61,8 @@ def repeated_words(words: Column, run: int = RUN) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line is text: not mostly signs, no menu and no notice.  Blank lines pass."""
     signs = F.regexp_count(line, F.lit(r"[#*$%&|<>!»~^=_{}]"))
-    return (3 * signs <= F.regexp_count(line, F.lit(_BLANK)) + 2) & ~line.rlike(_MENU) & ~line.rlike(_NOTICE)
+    notice = line.rlike(_NOTICE) & (F.length(line) <= NOTICE_CHARS * F.regexp_count(line, F.lit(_NOTICE)))
+    return (3 * signs <= F.regexp_count(line, F.lit(_BLANK)) + 2) & ~line.rlike(_MENU) & ~notice
 
 
 def judged(docs: DataFrame, text: str = "text", least_kept: float = 0.5) -> DataFrame:

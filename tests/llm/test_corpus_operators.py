@@ -207,6 +207,14 @@ def test_quality_measures(spark):
     assert verdicts == [True, False, False, False, True, False, True, True]
 
 
+def test_long_lines_may_mention_a_notice(spark):
+    article, other = (" ".join(prose(300, seed).split()) for seed in (8, 9))
+    texts = [f"{article} privacy policy {other}", article + "\nRead our privacy policy.", "日本" * 400 + " terms of use " + article,
+             " ".join(["All rights reserved. See our terms of use and the privacy policy of this place."] * 4) + "\n" + article]
+    rows = line_cleaning.judged(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in rows] == [texts[0], article, texts[2], article] and all(r["kept"] for r in rows)
+
+
 def test_toxicity_late_in_texts_without_spaces():
     """The texts and the insult in them are made up, of random characters."""
     known = ["".join(chr(0x4E00 + ord(c)) for c in word) for word in VOCABULARY]
