@@ -4,8 +4,8 @@ A document is the sequence of its 5-word shingles, each labelled with how often
 before, so repeats count.  A sketch takes the four shingles with the smallest hash values
 and keeps them in text order; two documents share it when those shingles are common to
 both and stand in the same order, which makes it sensitive to edits and not just to shared
-vocabulary.  Ten sketches with different hashes find 99.5 % of the pairs at similarity 0.8
-and nearly all above.
+vocabulary.  Ten sketches with different hashes, and more for texts of under 50 shingles, find
+at least 99 % of the pairs at similarity 0.8, however short the texts, and nearly all above.
 
 Candidates are then aligned: the common labelled shingles that keep their order within a
 band, over all shingles of both texts.  The band is the largest shift that the asked
@@ -88,11 +88,16 @@ def shingles(text: bytes, width: int = WIDTH) -> np.ndarray:
     return runs
 
 
-def sketches(runs: np.ndarray, count: int = SKETCHES, sampled: int = SAMPLED) -> np.ndarray:
+def sketch_count(size: int) -> int:
+    """How many sketches a text of ``size`` shingles needs: one changed shingle spoils more sketches of a short text."""
+    return 24 if size < 10 else 12 if size < 50 else SKETCHES
+
+
+def sketches(runs: np.ndarray, sampled: int = SAMPLED) -> np.ndarray:
     """One value per sketch, from its smallest shingles in text order; none for a text without shingles."""
     if not len(runs):
         return np.zeros(0, np.int64)
-    seeds = _mixed(np.arange(1, count + 1, dtype=np.uint64) * _ODD)
+    seeds = _mixed(np.arange(1, sketch_count(len(runs)) + 1, dtype=np.uint64) * _ODD)
     hashed = _mixed(runs[None, :] ^ seeds[:, None])
     if len(runs) > sampled:
         chosen = np.sort(np.argpartition(hashed, sampled, axis=1)[:, :sampled], axis=1)

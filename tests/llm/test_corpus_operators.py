@@ -112,6 +112,16 @@ def test_near_copies_in_successive_versions(spark):
     assert [got[i] for i in range(len(texts))] == group
 
 
+def test_sketches_find_short_near_copies():
+    keys = lambda words: set(near_copies.sketches(near_copies.shingles(" ".join(words).encode())).tolist())
+    for size in (8, 9, 12, 14, 20, 60):
+        found = 0
+        for seed in range(1000):
+            words = random.Random(seed).choices(VOCABULARY, k=size + (size - 4) // 4)
+            found += bool(keys(words[:size]) & keys(words))
+        assert found >= 985, size
+
+
 def test_alignment_counts_shingles_in_order():
     a, b = (near_copies.shingles(t.encode()) for t in ("a b c d e f g h", "a b c d e f g x"))
     assert len(a) == 4 and near_copies.alignment(a, b, 0.5) == pytest.approx(3 / 5)
