@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.text import tokens
 from acervo.schema import INDEXED_FIELDS
+from acervo.session import stored
 
 
 def _field_tokens(decisions: DataFrame) -> DataFrame:
@@ -74,10 +75,19 @@ def corpus_stats(lengths: DataFrame) -> DataFrame:
 
 
 def term_statistics(decisions: DataFrame) -> DataFrame:
-    """(term, df, n_docs, avgdl): document frequencies with the corpus figures on every row."""
-    corpus = corpus_stats(doc_lengths(decisions)).first()
-    return term_stats(decisions).select("term", "df", F.lit(corpus["n"]).cast("long").alias("n_docs"),
-                                        F.lit(corpus["avgdl"]).cast("double").alias("avgdl"))
+    """(term, df, n_docs, avgdl): document frequencies with the corpus figures on every row.
+
+    Each decision also counts once under a null term, whose row then holds the size of the corpus and
+    the sum of its lengths.  So the text is read and cut into tokens once.
+    """
+    arrays = decisions.select(F.flatten(F.array(*[tokens(F.col(f)) for f in INDEXED_FIELDS])).alias("tokens"))
+    entries = arrays.select(F.size("tokens").cast("long").alias("dl"),
+                            F.explode(F.concat(F.array_distinct("tokens"), F.array(F.lit(None).cast("string")))).alias("term"))
+    counts = stored(entries.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("dl").alias("dl")), "terms")
+    corpus = counts.where("term IS NULL").first()
+    n_docs, total = (corpus["df"], corpus["dl"]) if corpus else (0, 0)
+    return counts.where("term IS NOT NULL").select("term", "df", F.lit(n_docs).cast("long").alias("n_docs"),
+                                                   F.lit(total / max(n_docs, 1)).cast("double").alias("avgdl"))
 
 
 def refresh_postings(old_postings: DataFrame, changed: DataFrame) -> DataFrame:

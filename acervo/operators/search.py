@@ -417,15 +417,20 @@ def _with_units(tok_df: DataFrame, query: Query, keep) -> tuple[DataFrame, _Env]
     env = _Env(query)
     hit_cols = [env.hits(f).alias(env.hits_col(f)) for f in env.specs]
     df = tok_df.select(*[F.col(c) for c in keep], "_dl", *hit_cols)
-    cols = []
+    counts, presences = [], []
     for leaf in query.leaves():
         for i, (score_sql, presence_sql) in enumerate(leaf.units(env)):
-            cols.append(F.expr(score_sql).alias(f"_f_{leaf.key}_{i}"))
+            counts.append(F.expr(score_sql).alias(f"_f_{leaf.key}_{i}"))
             if presence_sql == score_sql:
-                cols.append(F.col(f"_f_{leaf.key}_{i}").alias(f"_p_{leaf.key}_{i}"))
+                presences.append(F.col(f"_f_{leaf.key}_{i}").alias(f"_p_{leaf.key}_{i}"))
             else:
-                cols.append(F.expr(presence_sql).alias(f"_p_{leaf.key}_{i}"))
-    return df.select(*[F.col(c) for c in keep], "_dl", *cols), env
+                counts.append(F.expr(presence_sql).alias(f"_p_{leaf.key}_{i}"))
+                presences.append(F.col(f"_p_{leaf.key}_{i}"))
+    # One generated row holds all counts: conditions on them stay above it, so the text under it is cut into
+    # tokens once and not again for every condition.
+    df = df.select(*[F.col(c) for c in keep], "_dl", F.inline(F.array(F.struct(*counts))))
+    scores = [c for c in df.columns if c.startswith("_f_")]
+    return df.select(*[F.col(c) for c in keep], "_dl", *scores, *presences), env
 
 
 _FILTER_COLUMNS = ("ministro_relator", "sigla_classe", "data_decisao")
