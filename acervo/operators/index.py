@@ -13,9 +13,7 @@
   aggregated map-side, so a term found in most decisions is not a hot key.
 * ``corpus_stats``    - one row (n, avgdl).
 
-``refresh_postings`` keeps the tables in step with an ingest: entries of
-changed decisions are dropped and the new versions' entries added, which
-equals a rebuild from the new store.
+``acervo.operators.kept_index`` keeps postings in step with an ingest.
 """
 
 from __future__ import annotations
@@ -90,17 +88,6 @@ def term_statistics(decisions: DataFrame) -> DataFrame:
                                                    F.lit(total / max(n_docs, 1)).cast("double").alias("avgdl"))
 
 
-def refresh_postings(old_postings: DataFrame, changed: DataFrame) -> DataFrame:
-    """Postings after replacing the decisions in ``changed`` (full new rows, keyed by id)."""
-    kept = old_postings.join(changed.select("id"), "id", "left_anti")
-    return kept.select("term", "id", "field", "positions").unionByName(postings(changed))
-
-
-def refresh_lengths(old_lengths: DataFrame, changed: DataFrame) -> DataFrame:
-    kept = old_lengths.join(changed.select("id"), "id", "left_anti")
-    return kept.select("id", "dl").unionByName(doc_lengths(changed))
-
-
 def term_stats_from_postings(postings_df: DataFrame) -> DataFrame:
     """(term, df) from postings: (term, id) pairs are distinct per field, so count distinct ids."""
     per_doc = postings_df.select("term", "id").distinct()

@@ -83,13 +83,12 @@ def evolve_schema(stored: DataFrame) -> DataFrame:
 
 # --- upsert ------------------------------------------------------------------
 
-def latest_versions(records: DataFrame, order: list[str]) -> DataFrame:
-    """One row per id: all 22 columns of the version greatest in ``order``."""
+def latest_versions(records: DataFrame, order: list[str], *figures: Column) -> DataFrame:
+    """One row per id: all 22 columns of the version greatest in ``order``, and any ``figures`` aggregated over all of them."""
     row = F.struct(*[F.col(c) for c in DECISION_COLUMNS if c != "id"])
     key = F.struct(*[F.col(c) for c in order])
-    best = records.groupBy("id").agg(F.max_by(row, key).alias("_row"))
-    return best.select("id", *[F.col("_row")[c].alias(c) for c in DECISION_COLUMNS if c != "id"]).select(
-        *DECISION_COLUMNS)
+    best = records.groupBy("id").agg(F.max_by(row, key).alias("_row"), *figures)
+    return best.select("*", "_row.*").select(*DECISION_COLUMNS, *[c for c in best.columns if c not in ("id", "_row")])
 
 
 def upsert_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:

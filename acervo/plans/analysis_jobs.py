@@ -1,4 +1,4 @@
-"""Analyses over the store: near-duplicate headnotes and standardised-class filling."""
+"""Analyses over the store: similar decisions, standardised classes, precedents and cited statutes."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from acervo.operators.classify import fill_standard_class
 from acervo.operators.graph import citation_rank, connected_clusters
+from acervo.operators.neighbours import similar_within
+from acervo.operators.precedents import cited_cases
 from acervo.operators.similarity import near_duplicates
-from acervo.sources.tables import read_decisions
+from acervo.operators.statutes import statute_counts
+from acervo.sources.tables import read_decisions, read_table
 
 
 def near_duplicate_ementas(spark, folder, threshold: float = 0.8) -> DataFrame:
@@ -28,3 +31,18 @@ def similar_case_clusters(spark, folder) -> DataFrame:
 def similar_case_rank(spark, folder) -> DataFrame:
     """Stored decisions with how often they are listed as similar and their transitive (PageRank) score."""
     return citation_rank(read_decisions(spark, folder))
+
+
+def similar_cases(spark, folder) -> DataFrame:
+    """The five decisions of the same judge and judging body whose headnotes are most similar, for every decision."""
+    return similar_within(read_decisions(spark, folder))
+
+
+def leading_precedents(spark, folder) -> DataFrame:
+    """Cases ranked by how many decisions cite them."""
+    return cited_cases(read_table(spark, folder, "linked_decisions"))
+
+
+def cited_statutes(spark, folder) -> DataFrame:
+    """How many decisions apply each article of each statute."""
+    return statute_counts(read_decisions(spark, folder))
