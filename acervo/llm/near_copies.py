@@ -7,7 +7,11 @@ both and stand in the same order, which makes it sensitive to edits and not just
 vocabulary.  Ten sketches with different hashes, and more for texts of under 50 shingles, find
 at least 99 % of the pairs at similarity 0.8, however short the texts, and nearly all above.
 
-Candidates are then aligned: the common labelled shingles that keep their order within a
+Most texts that share a sketch are not similar.  Every text has a bitmap in which each shingle turns one
+bit over, so two bitmaps differ in no more bits than the texts differ in shingles.  Candidates
+that differ in too many are surely not similar and go before any text is read.
+
+The others are then aligned: the common labelled shingles that keep their order within a
 band, over all shingles of both texts.  The band is the largest shift that the asked
 similarity allows, so it cuts no valid alignment.
 
@@ -27,10 +31,12 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acervo.llm.words import folded
@@ -108,6 +114,19 @@ def sketches(runs: np.ndarray, sampled: int = SAMPLED) -> np.ndarray:
     return key.view(np.int64)
 
 
+def bitmap(runs: np.ndarray) -> np.ndarray:
+    """512 bits, each telling whether an odd number of shingles falls on it, as 64-bit integers."""
+    odd = np.bincount((runs >> np.uint64(20) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(size: str, bits: str, other_size: str, other_bits: str, at_least: float) -> Column:
+    """False only for texts that are surely less similar than ``at_least``, by their sizes and bitmaps."""
+    differing = reduce(add, (F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(8)))
+    most = (1 - at_least) / (1 + at_least) * (F.col(size) + F.col(other_size)) + 1e-6
+    return (F.least(size, other_size) >= at_least * F.greatest(size, other_size)) & (differing <= most)
+
+
 def alignment(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARITY) -> float:
     """Shingles of both texts that align in order, over all their shingles; 0 when surely below ``at_least``."""
     if min(len(a), len(b)) < at_least * max(len(a), len(b), 1):
@@ -132,21 +151,24 @@ def _words(text: str | None) -> bytes:
 
 
 def _sketched(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """(doc, same, size, keys): a digest that copies share, the number of shingles, and the sketches."""
+    """(doc, same, size, bits, keys): a digest that copies share, the number of shingles, their bitmap and the sketches."""
 
-    @F.arrow_udf("struct<same:binary,size:int,keys:array<bigint>>")
+    @F.arrow_udf("struct<same:binary,size:int,bits:array<bigint>,keys:array<bigint>>")
     def sketch(column: pa.Array) -> pa.Array:
-        same, size, keys = [], [], []
+        same, size, bits, keys = [], [], [], []
         for value in column:
             own = _words(value.as_py())
             same.append(hashlib.blake2b(own or b"\0" + value.as_py().encode("utf-8", "replace"), digest_size=16).digest())
             runs = shingles(own)
             size.append(len(runs))
+            bits.append(bitmap(runs))
             keys.append(sketches(runs))
         offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(same, pa.binary()), pa.array(size, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-            ["same", "size", "keys"])
+            [pa.array(same, pa.binary()), pa.array(size, pa.int32()),
+             pa.ListArray.from_arrays(pa.array(np.arange(0, 8 * len(bits) + 1, 8, np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *bits]))),
+             pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
+            ["same", "size", "bits", "keys"])
 
     return docs.where(F.col(text).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), sketch(F.col(text).cast("string")).alias("s")).select("doc", "s.*")
@@ -170,18 +192,22 @@ def _similar(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
 def _links(members: DataFrame, texts: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
     """(a, b): similar pairs, until every bucket member has one or met its whole bucket; and (key, doc) of those that did.
 
-    ``members`` has (key, doc, n, shared): a bucket, a document in it, the bucket's size and
-    the sum of the sizes of all the document's buckets.
+    ``members`` has (key, doc, n, shared, size, bits): a bucket, a document in it, the bucket's size, the
+    sum of the sizes of all the document's buckets, and the document's number of shingles and bitmap.
     """
     waiting, count, links, led = members, 1, None, None
     while True:
         weight = [F.col("shared")] if count == 1 else [F.xxhash64("doc", F.lit(k)) for k in range(count)]
-        best = waiting.groupBy("key").agg(*[F.max_by("doc", F.struct(w, "doc")).alias(f"l{k}") for k, w in enumerate(weight)])
-        leaders = stored(best.select("key", F.explode(F.array_distinct(F.array(*best.columns[1:]))).alias("leader")), "leaders")
-        pairs = stored(members.join(leaders, "key").where("doc != leader").select(
+        best = waiting.groupBy("key").agg(
+            *[F.max_by(F.struct("doc", "size", "bits"), F.struct(w, "doc")).alias(f"l{k}") for k, w in enumerate(weight)])
+        leaders = stored(best.select("key", F.explode(F.array_distinct(F.array(*best.columns[1:]))).alias("l")).select(
+            "key", F.col("l.doc").alias("leader"), F.col("l.size").alias("length"), F.col("l.bits").alias("marks")), "leaders")
+        alike = may_be_similar("size", "bits", "length", "marks", at_least)
+        pairs = stored(members.join(leaders, "key").where((F.col("doc") != F.col("leader")) & alike).select(
             F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
         found = stored(_similar(pairs, texts, at_least).select("a", "b"), "links")
         links = links.unionByName(found) if links else found
+        leaders = leaders.select("key", "leader")
         led = led.unionByName(leaders) if led else leaders
         linked = links.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
         waiting = stored(members.where("n > 2").join(linked, "doc", "left_anti").join(
@@ -194,13 +220,13 @@ def _links(members: DataFrame, texts: DataFrame, at_least: float) -> tuple[DataF
 def _groups(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     """(node, component) of the linked documents, when no pair of a bucket is left that could join two groups.
 
-    ``members`` is that of ``_links``, with each document's number of shingles as ``size``.  In every
+    ``members`` is that of ``_links``.  In every
     round some members of a bucket are compared with those of other groups and then leave it, eight
     times as many in each round, so the rounds grow with the logarithm of the largest bucket.
     """
     links, led = _links(members, texts, at_least)
     groups, count = connected_components(links), 8
-    rest = members.where("n > 2").join(led, ["key", "doc"], "left_anti").select("key", "doc", "size")
+    rest = members.where("n > 2").join(led, ["key", "doc"], "left_anti").select("key", "doc", "size", "bits")
     while True:
         grouped = rest.join(groups.withColumnRenamed("node", "doc"), "doc")
         mixed = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
@@ -211,15 +237,15 @@ def _groups(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
         # A large bucket is met in parts, so that no task gets all of its pairs.
         parts = F.ceil(F.col("n") / 256).cast("int")
         leaders = rest.where(leads).select("key", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("doc").alias("leader"),
-                                           F.col("size").alias("length"), F.col("component").alias("own"))
-        alike = F.least("size", "length") >= at_least * F.greatest("size", "length")
+                                           F.col("size").alias("length"), F.col("bits").alias("marks"), F.col("component").alias("own"))
+        alike = may_be_similar("size", "bits", "length", "marks", at_least)
         pairs = stored(rest.withColumn("part", F.pmod(F.hash("doc"), parts)).join(leaders, ["key", "part"]).where(
             (F.col("component") != F.col("own")) & alike).select(
             F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
         found = stored(_similar(pairs, texts, at_least).select("a", "b"), "links")
         if not found.isEmpty():
             groups = connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        rest, count = rest.where(~leads).select("key", "doc", "size"), 8 * count
+        rest, count = rest.where(~leads).select("key", "doc", "size", "bits"), 8 * count
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", at_least: float = SIMILARITY) -> DataFrame:
@@ -231,14 +257,15 @@ def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     their names.  An empty table gives an empty one.
     """
     known = stored(_sketched(docs, text, key), "sketches")
-    firsts = stored(known.groupBy("same").agg(F.min(F.struct("doc", "size", "keys")).alias("f")).select("same", "f.*"), "firsts")
-    entries = firsts.select("doc", "size", F.explode("keys").alias("key"))
+    firsts = stored(known.groupBy("same").agg(F.min(F.struct("doc", "size", "bits", "keys")).alias("f")).select("same", "f.*"), "firsts")
+    entries = firsts.select("doc", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(entries.join(shared, "key"), "buckets")
     crowd = stored(buckets.groupBy("doc").agg(F.sum("n").alias("shared")), "crowd")
     texts = stored(docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text")).join(
         sent_if_small(crowd.select("doc")), "doc", "left_semi"), "texts")
-    merged = _groups(stored(buckets.join(crowd, "doc"), "members"), texts, at_least).withColumnRenamed("node", "doc")
+    described = crowd.join(firsts.select("doc", "size", "bits"), "doc")
+    merged = _groups(stored(buckets.join(described, "doc"), "members"), texts, at_least).withColumnRenamed("node", "doc")
     classes = firsts.join(merged, "doc", "left").select("same", F.coalesce("component", "doc").alias("class_id"))
     alone = docs.where(F.col(text).isNull() & F.col(key).isNotNull()).select(F.col(key), F.col(key).alias("class_id"))
     return known.join(classes, "same").select(F.col("doc").alias(key), "class_id").unionByName(alone)

@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 SCALE = 100.0
 # Words of more bytes, such as sentences in scripts without spaces, hardly ever come again as a whole.
 LONG = 64
+# Words whose values a worker remembers, in some 30 MB.
+_KNOWN_WORDS = 200_000
 
 
 def subwords(word: bytes) -> Iterator[int]:
@@ -57,7 +59,7 @@ class Model:
         Long words are not remembered, so memory does not grow with them.
         """
         known, different = self.known, set(words(text))
-        if len(known) > 600_000:
+        if len(known) > _KNOWN_WORDS:
             known.clear()
         number, long = len(different), [w for w in different if len(w) > LONG]
         different.difference_update(long)

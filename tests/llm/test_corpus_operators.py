@@ -122,6 +122,23 @@ def test_sketches_find_short_near_copies():
         assert found >= 985, size
 
 
+def test_bitmaps_never_refuse_similar_texts(spark):
+    rows = []
+    for seed in range(400):
+        own = random.Random(seed)
+        a = own.choices(VOCABULARY[:own.choice([3, 400])], k=own.randint(5, 900))
+        rate = own.choice([0.0, 0.01, 0.02, 0.2, 0.3])
+        b = [w if own.random() >= rate else "changed" for w in a]
+        runs = [near_copies.shingles(" ".join(t).encode()) for t in (a, b)]
+        similar = near_copies.alignment(*runs) >= near_copies.SIMILARITY
+        rows.append((len(runs[0]), near_copies.bitmap(runs[0]).tolist(), len(runs[1]), near_copies.bitmap(runs[1]).tolist(), similar))
+    pairs = spark.createDataFrame(rows, "a int, x array<long>, b int, y array<long>, similar boolean")
+    asked = pairs.withColumn("asked", near_copies.may_be_similar("a", "x", "b", "y", near_copies.SIMILARITY))
+    counts = {tuple(r)[:2]: r["count"] for r in asked.groupBy("similar", "asked").count().collect()}
+    assert counts.get((True, False), 0) == 0 and counts[True, True] > 50
+    assert counts[False, False] > 2 * counts.get((False, True), 0)
+
+
 def test_alignment_counts_shingles_in_order():
     a, b = (near_copies.shingles(t.encode()) for t in ("a b c d e f g h", "a b c d e f g x"))
     assert len(a) == 4 and near_copies.alignment(a, b, 0.5) == pytest.approx(3 / 5)
