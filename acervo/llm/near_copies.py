@@ -15,16 +15,12 @@ The others are then aligned: the common labelled shingles that keep their order
 band, over all shingles of both texts.  The band is the largest shift that the asked
 similarity allows, so it cuts no valid alignment.
 
-Texts with the same words are one case from the start.  In a bucket of documents that
-share a sketch, documents are compared with a leader, the one that shares most sketches
-with others.  Documents that match nobody become leaders in turn, up to four times as many
-in each round, until every document is linked or was compared with its whole bucket.  So a
-large group costs a few comparisons for each member, not one for each pair.
-
-Successive versions of a text can then still lie in several groups, because a linked document
-no longer looked for others.  So where a bucket holds members of different groups, these are
-compared too, a few of them with all others first, until all members of a bucket are in one
-group or no pair from two groups is left to compare.
+Texts with the same words are one case from the start.  Each document is first compared with one
+other, the leader of the largest bucket of documents that share a sketch with it.  So a large group of near copies
+costs one comparison for each member.  Then, wherever a bucket still holds members of different groups, some
+of them are compared with all others, more in each round, until all members of a bucket are in one group or no
+pair from two groups is left to compare.  A bucket of many dissimilar texts costs one comparison of bitmaps
+for each pair.
 """
 
 from __future__ import annotations
@@ -47,6 +43,8 @@ WIDTH = 5
 SIMILARITY = 0.8
 SKETCHES = 10
 SAMPLED = 4
+# 64-bit integers in a text's bitmap; a power of two.
+LONGS = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MANY = np.uint64(0xBF58476D1CE4E5B9)
@@ -115,14 +113,14 @@ def sketches(runs: np.ndarray, sampled: int = SAMPLED) -> np.ndarray:
 
 
 def bitmap(runs: np.ndarray) -> np.ndarray:
-    """512 bits, each telling whether an odd number of shingles falls on it, as 64-bit integers."""
-    odd = np.bincount((runs >> np.uint64(20) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    """Bits that each tell whether an odd number of shingles falls on them, as 64-bit integers."""
+    odd = np.bincount((runs >> np.uint64(20) & np.uint64(64 * LONGS - 1)).astype(np.int64), minlength=64 * LONGS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def may_be_similar(size: str, bits: str, other_size: str, other_bits: str, at_least: float) -> Column:
     """False only for texts that are surely less similar than ``at_least``, by their sizes and bitmaps."""
-    differing = reduce(add, (F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(8)))
+    differing = reduce(add, (F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(LONGS)))
     most = (1 - at_least) / (1 + at_least) * (F.col(size) + F.col(other_size)) + 1e-6
     return (F.least(size, other_size) >= at_least * F.greatest(size, other_size)) & (differing <= most)
 
@@ -166,7 +164,7 @@ def _sketched(docs: DataFrame, text: str, key: str) -> DataFrame:
         offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         return pa.StructArray.from_arrays(
             [pa.array(same, pa.binary()), pa.array(size, pa.int32()),
-             pa.ListArray.from_arrays(pa.array(np.arange(0, 8 * len(bits) + 1, 8, np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *bits]))),
+             pa.ListArray.from_arrays(pa.array(np.arange(0, LONGS * len(bits) + 1, LONGS, np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *bits]))),
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
             ["same", "size", "bits", "keys"])
 
@@ -189,46 +187,30 @@ def _similar(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     return both.select("a", "b", similarity("left", "right").alias("similarity")).where(F.col("similarity") >= at_least)
 
 
-def _links(members: DataFrame, texts: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
-    """(a, b): similar pairs, until every bucket member has one or met its whole bucket; and (key, doc) of those that did.
-
-    ``members`` has (key, doc, n, shared, size, bits): a bucket, a document in it, the bucket's size, the
-    sum of the sizes of all the document's buckets, and the document's number of shingles and bitmap.
-    """
-    waiting, count, links, led = members, 1, None, None
-    while True:
-        weight = [F.col("shared")] if count == 1 else [F.xxhash64("doc", F.lit(k)) for k in range(count)]
-        best = waiting.groupBy("key").agg(
-            *[F.max_by(F.struct("doc", "size", "bits"), F.struct(w, "doc")).alias(f"l{k}") for k, w in enumerate(weight)])
-        leaders = stored(best.select("key", F.explode(F.array_distinct(F.array(*best.columns[1:]))).alias("l")).select(
-            "key", F.col("l.doc").alias("leader"), F.col("l.size").alias("length"), F.col("l.bits").alias("marks")), "leaders")
-        alike = may_be_similar("size", "bits", "length", "marks", at_least)
-        pairs = stored(members.join(leaders, "key").where((F.col("doc") != F.col("leader")) & alike).select(
-            F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
-        found = stored(_similar(pairs, texts, at_least).select("a", "b"), "links")
-        links = links.unionByName(found) if links else found
-        leaders = leaders.select("key", "leader")
-        led = led.unionByName(leaders) if led else leaders
-        linked = links.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        waiting = stored(members.where("n > 2").join(linked, "doc", "left_anti").join(
-            led.withColumnRenamed("leader", "doc"), ["key", "doc"], "left_anti"), "waiting")
-        if waiting.isEmpty():
-            return links, led.withColumnRenamed("leader", "doc")
-        count = min(4 * count, 64)
+def _first_links(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
+    """(a, b): each document and the leader of its largest bucket, where they are similar."""
+    own = members.groupBy("doc").agg(F.max_by(F.struct("key", "shared", "size", "bits"), F.struct("n", "key")).alias("m")).select("doc", "m.*")
+    best = own.groupBy("key").agg(F.max_by(F.struct("doc", "size", "bits"), F.struct("shared", "doc")).alias("l"))
+    leaders = stored(best.select("key", F.col("l.doc").alias("leader"), F.col("l.size").alias("length"), F.col("l.bits").alias("marks")), "leaders")
+    alike = may_be_similar("size", "bits", "length", "marks", at_least)
+    pairs = own.join(sent_if_small(leaders, 100_000), "key").where((F.col("doc") != F.col("leader")) & alike)
+    pairs = stored(pairs.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
+    return stored(_similar(pairs, texts, at_least).select("a", "b"), "links")
 
 
 def _groups(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     """(node, component) of the linked documents, when no pair of a bucket is left that could join two groups.
 
-    ``members`` is that of ``_links``.  In every
-    round some members of a bucket are compared with those of other groups and then leave it, eight
+    ``members`` has (key, doc, n, shared, size, bits): a bucket, a document in it, the bucket's size, the
+    sum of the sizes of all the document's buckets, and the document's number of shingles and bitmap.  In
+    every round some members of a bucket are compared with those of other groups and then leave it, sixteen
     times as many in each round, so the rounds grow with the logarithm of the largest bucket.
     """
-    links, led = _links(members, texts, at_least)
-    groups, count = connected_components(links), 8
-    rest = members.where("n > 2").join(led, ["key", "doc"], "left_anti").select("key", "doc", "size", "bits")
+    groups, count = connected_components(_first_links(members, texts, at_least)), 16
+    rest = members.select("key", "doc", "size", "bits")
     while True:
-        grouped = rest.join(groups.withColumnRenamed("node", "doc"), "doc")
+        known = groups.withColumnRenamed("node", "doc")
+        grouped = rest.join(known, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         mixed = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
         rest = stored(grouped.join(mixed.where("least != most").select("key", "n"), "key"), "mixed")
         if rest.isEmpty():
@@ -242,10 +224,11 @@ def _groups(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
         pairs = stored(rest.withColumn("part", F.pmod(F.hash("doc"), parts)).join(leaders, ["key", "part"]).where(
             (F.col("component") != F.col("own")) & alike).select(
             F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
-        found = stored(_similar(pairs, texts, at_least).select("a", "b"), "links")
-        if not found.isEmpty():
-            groups = connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        rest, count = rest.where(~leads).select("key", "doc", "size", "bits"), 8 * count
+        if not pairs.isEmpty():
+            found = stored(_similar(pairs, texts, at_least).select("a", "b"), "links")
+            if not found.isEmpty():
+                groups = connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        rest, count = rest.where(~leads).select("key", "doc", "size", "bits"), 16 * count
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", at_least: float = SIMILARITY) -> DataFrame:
