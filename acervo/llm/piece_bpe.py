@@ -146,7 +146,9 @@ def decoded(ids: Column | str, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         model = library(model_file)
-        return pa.array([model.decode(x.as_py() or []) for x in column], pa.string())
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        values = column.flatten().to_numpy(zero_copy_only=False)
+        return pa.array([model.decode(values[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
