@@ -40,18 +40,27 @@ _WORD = re.compile(r"((?: |(?<![\w'\s]))[A-Za-zÀ-ÖØ-öø-ɏ]+(?!\w))")
 class ByteEncoder:
     """Ids of the tokenizers library, with repeated words looked up.
 
-    Strings of special tokens inside a text are ordinary text.
+    Texts that hold the string of an added token, such as an end mark, go through the library whole.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         size = self.tokenizer.get_vocab_size()
         self.width = 2 if size <= 1 << 16 else 4
         self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [bool(self.added.search(t)) for t in texts]
+        plain = iter(self._by_words([t for t, w in zip(texts, whole) if not w]))
+        return [self._ids(self.tokenizer.encode(t, add_special_tokens=False).ids) if w else next(plain) for t, w in zip(texts, whole)]
+
+    def _ids(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > 600_000:
             self.known.clear()
         parts = [_WORD.split(t) for t in texts]
@@ -74,7 +83,7 @@ class ByteEncoder:
         begins = np.flatnonzero(self.spaced[ids]) if len(ids) else ids
         data, at = ids.tobytes(), (np.append(begins, len(ids)) * self.width).tolist()
         out = {w: data[a:b] for w, a, b in zip(words, at[:-1], at[1:], strict=True)}
-        out.update((p, np.array(e.ids, kind).tobytes()) for p, e in zip(others, alone, strict=True))
+        out.update((p, self._ids(e.ids)) for p, e in zip(others, alone, strict=True))
         return out
 
 

@@ -179,7 +179,7 @@ def test_looser_personal_data_is_learned(spark):
 
 
 def test_token_records_round_trip(spark):
-    texts = ODD_TEXTS + [prose(400, s) for s in range(40)]
+    texts = ODD_TEXTS + [prose(400, s) for s in range(40)] + ["an end<|endoftext|> inside", "<|endoftext|>"]
     docs = table(spark, texts)
     index = token_records.write_token_records(docs.repartition(3), new_run_dir(spark, "records"))
     rows = token_records.read_token_records(index).orderBy("doc_id").collect()
