@@ -50,16 +50,12 @@ def work_dir(spark: SparkSession) -> str:
     an unset value is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="acervo-work-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="acervo-work-"))
+    return sc.getCheckpointDir().rstrip("/")  # with its scheme, also where the setting has none
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
@@ -77,6 +73,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_small_batches(df: DataFrame, max_bytes: int = 1 << 20) -> DataFrame:
+    """``df``, after lowering its session's limit on the bytes of one Arrow batch.
+
+    Python workers hold a batch of texts several times over, so this bounds their memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(setting).rstrip("b")) <= max_bytes:
+        conf.set(setting, str(max_bytes))
+    return df
+
+
 # Rows of a few numbers up to this count take some tens of MB in memory.
 BROADCAST_ROWS = 500_000
 
