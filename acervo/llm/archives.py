@@ -12,6 +12,7 @@ ranges.  Tasks finally read each range from its entry on, and false heads are ne
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ STEP = 1 << 16
 SMALLEST_REVISIT = 100
 _HEAD = b"WARC/1."
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_LENGTH_NAME = re.compile(rb"(?im)^content-length:")
+_LENGTH = re.compile(rb"(?m)[ \t]*([0-9]{1,18})[ \t]*\r?$")
 _FIELD = re.compile(rb"(?im)^([A-Za-z-]+):[ \t]*(.*?)[ \t]*\r?$")
 
 
@@ -73,16 +76,22 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return stored(known.mapInArrow(write, "file string, length bigint"), "archives")
 
 
-def _length(head: bytes) -> int | None:
-    found = [v for k, v in _FIELD.findall(head) if k.lower() == b"content-length"]
-    return int(found[0]) if found and found[0].isdigit() else None
+def _heads(data: bytes, stop: int) -> Iterator[tuple[int, int, int]]:
+    """The place of each whole head that begins before ``stop``, last one first, and where its block begins and ends.
 
-
-def _head_at(data: bytes, at: int) -> tuple[int, int] | None:
-    """Where a record's block begins and ends, if a whole head lies there."""
-    end = data.find(b"\r\n\r\n", at)
-    size = _length(data[at:end]) if end >= 0 else None
-    return None if size is None else (end + 4, end + 4 + size)
+    What a head needs is looked for up to the head after it and else known from there, so that
+    a page full of heads is read once.
+    """
+    above, blank, named, size = len(data), -1, -1, None
+    at = data.rfind(_HEAD, 0, stop + len(_HEAD) - 1)
+    while at >= 0:
+        if (found := data.find(b"\r\n\r\n", at, above + 3)) >= 0:
+            blank = found
+        if field := _LENGTH_NAME.search(data, at, min(above + 14, blank)) if blank >= 0 else None:
+            named, size = field.start(), _LENGTH.match(data, field.end())
+        if size and 0 <= named < blank:
+            yield at, blank + 4, blank + 4 + int(size[1])
+        above, at = at, data.rfind(_HEAD, 0, at + len(_HEAD) - 1)
 
 
 def _with_head(stream, data: bytes, at: int) -> bytes:
@@ -107,11 +116,9 @@ def _jumps(ranges: DataFrame) -> DataFrame:
                     at = data.rfind(_HEAD, 0, r["end"] - r["begin"] + len(_HEAD) - 1)
                     data = _with_head(stream, data, at) if at >= 0 else data
                 leaves: dict[int, int] = {}
-                while at >= 0:
-                    if found := _head_at(data, at):
-                        after = found[1] + 4 + r["begin"]
-                        leaves[at + r["begin"]] = leaves.get(after, after)
-                    at = data.rfind(_HEAD, 0, at + len(_HEAD) - 1)
+                for at, _, end in _heads(data, r["end"] - r["begin"]):
+                    after = end + 4 + r["begin"]
+                    leaves[at + r["begin"]] = leaves.get(after, after)
                 yield pa.RecordBatch.from_pydict(
                     {"file": [r["file"]] * len(leaves), "at": list(leaves), "next": list(leaves.values())},
                     schema=pa.schema([("file", pa.string()), ("at", pa.int64()), ("next", pa.int64())]))
@@ -160,13 +167,14 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE) -> DataFrame:
                     while at < r["end"]:
                         stream.seek(at)
                         data = stream.read(STEP)
-                        found = _head_at(data := _with_head(stream, data, 0), 0) if data.startswith(_HEAD) else None
-                        if not found or at + found[1] + 4 > size:
+                        data = _with_head(stream, data, 0) if data.startswith(_HEAD) else data
+                        _, begin, end = next(_heads(data, 1), (0, 0, size))
+                        if at + end + 4 > size:
                             raise ValueError(f"{r['file']} has no whole record at {at}")
-                        if found[1] > len(data):
-                            data += stream.read(found[1] - len(data))
-                        yield pa.RecordBatch.from_pylist([_parsed(data[:found[0]], data[found[0]:found[1]])], schema=schema)
-                        at += found[1] + 4
+                        if end > len(data):
+                            data += stream.read(end - len(data))
+                        yield pa.RecordBatch.from_pylist([_parsed(data[:begin], data[begin:end])], schema=schema)
+                        at += end + 4
 
     spread = entries.repartition(max(1, entries.count()))
     return spread.mapInArrow(read, "record_id string, record_type string, target_uri string, refers_to string, "
@@ -177,10 +185,11 @@ def _parsed(head: bytes, block: bytes) -> dict:
     fields = {k.decode().lower(): v.decode("utf-8", "replace") for k, v in _FIELD.findall(head)}
     http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
     revisit = fields.get("warc-type") == "revisit"
+    length = (name := _LENGTH_NAME.search(http)) and _LENGTH.match(http, name.end())
     return {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
             "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"),
             "payload_digest": fields.get("warc-payload-digest"),
-            "payload_bytes": _length(http) if revisit else len(payload), "payload": None if revisit else payload}
+            "payload_bytes": (length and int(length[1])) if revisit else len(payload), "payload": None if revisit else payload}
 
 
 def archive_report(spark, folder: str) -> DataFrame:

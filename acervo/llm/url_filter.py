@@ -63,10 +63,12 @@ def path_of(url: Column) -> Column:
 
 
 def _features(urls: DataFrame) -> DataFrame:
-    marked = F.concat(F.lit("^"), "host", F.lit(" "), "path", F.lit("$"))
-    grams = lambda n: F.transform(F.sequence(F.lit(1), F.length(marked)), lambda i: F.substring(marked, i, F.lit(n)))
+    marked = F.split(F.concat(F.lit("^"), "host", F.lit(" "), "path", F.lit("$")), "")
+    # Each gram is put together from single characters: cutting it from the text would count through the text again.
+    gram = lambda chars, at, n: F.concat_ws("", *[F.get(chars, at + k) for k in range(n)])
+    grams = lambda chars: F.flatten(F.transform(chars, lambda _, at: F.array(*[gram(chars, at, n) for n in (3, 4, 5)])))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grams", outputCol="_features")
-    return hashing.transform(urls.withColumn("_grams", F.flatten(F.array(grams(3), grams(4), grams(5)))))
+    return hashing.transform(urls.withColumn("_grams", F.flatten(F.transform(F.array(marked), grams))))
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:

@@ -218,6 +218,17 @@ def test_urls(spark):
     assert [rows[i]["verdict"] for i in (0, 1, 2, 4, 5, 9, 10)] == ["allow", "block", "allow", "block", "block", "block", "allow"]
 
 
+def test_long_urls(spark):
+    url = "http://cheap-casino-pills.example/" + "é日" * 500_000
+    pages = spark.createDataFrame([(1, url), (2, "http://a.example/é🙂b")], "page_id bigint, url string")
+    rows = url_filter.filtered(pages, url_filter.trained(url_filter.labelled_urls(spark))).orderBy("page_id").collect()
+    assert len(rows[0]["path"]) == 1_000_001 and {r["verdict"] for r in rows} <= {"allow", "block"}
+    assert url_filter.filtered(pages.limit(0), url_filter.trained(url_filter.labelled_urls(spark))).count() == 0
+    grams = url_filter._features(spark.createDataFrame([("aé", "/🙂")], "host string, path string")).first()["_grams"]
+    marked = "^aé /🙂$"
+    assert sorted(grams) == sorted(marked[i:i + n] for i in range(len(marked)) for n in (3, 4, 5))
+
+
 def test_quality_measures(spark):
     texts = ODD_TEXTS + [prose(60, 1), prose(30, 2) + "\n" + prose(30, 2), "la " * 50, prose(9, 3) * 2, "a\nb\n\n \na\n a\nb" + prose(30, 4),
                          " | ".join(prose(40, 5).split()), prose(40, 6) + "\nAll rights reserved.", "a$$ b## " + prose(25, 7)]
@@ -309,3 +320,24 @@ def test_archives_with_record_heads_inside_pages(spark):
             assert (rows[i]["record_type"], rows[i]["refers_to"]) == (("response", None) if first == i else ("revisit", f"<urn:page:{first}>"))
             assert rows[i]["payload"] == (data if first == i else None)
     assert archives.read_archives(archives.write_archives(pages.limit(0), new_run_dir(spark, "warc"))).count() == 0
+
+
+def test_record_heads_are_found_once(spark):
+    """Random mixtures of the parts of a head, against a plain search from every place."""
+    parts = ["WARC/1.", "WARC/1.1\r\n", "\r\n", "\r\n\r\n", "Content-Length: 7", "content-length:x\r\n", "Content-Length: 12 \r\n", "\n", "ab", "A: b\r\n"]
+    for seed in range(3000):
+        data = "".join(random.Random(seed).choices(parts, k=14)).encode()
+        expected = []
+        for m in re.finditer(rb"WARC/1\.", data):
+            end = data.find(b"\r\n\r\n", m.start())
+            field = re.search(rb"(?im)^content-length:(.*?)\r?$", data[m.start():end]) if end >= 0 else None
+            if field and field[1].strip().isdigit():
+                expected.append((m.start(), end + 4, end + 4 + int(field[1])))
+        assert list(archives._heads(data, len(data)))[::-1] == expected, data
+
+
+def test_archives_of_pages_full_of_record_heads(spark):
+    html = ["WARC/1." * 150_000, "WARC/1.1\r\nContent-Length: 5\r\n" * 30_000, "end"]
+    pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id bigint, url string, html string").coalesce(1)
+    rows = archives.read_archives(archives.write_archives(pages, new_run_dir(spark, "warc"))).collect()
+    assert sorted(r["payload"].decode() for r in rows) == sorted(html)
