@@ -24,59 +24,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.llm.words import words
-from acervo.session import stored
+from acervo.session import stored, with_small_batches
 
 WINDOW = 13
 BLOCK_BYTES = 16 << 20
 
 
 class Windows:
-    """The distinct windows of some items, with every word as a number."""
+    """The distinct windows of some items, as arrays of word numbers.
+
+    All items stand in one array, with empty places (number 0) after each, so a window is a place in it.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], width: int = WINDOW):
         self.vocabulary: dict[bytes, int] = {}
-        self.owners: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
+        self.names = sorted({i for i, _ in items if i is not None})
+        name_of, parts, begins, owners, at = {n: k for k, n in enumerate(self.names)}, [], [], [], 0
         for item_id, text in items:
-            ids = tuple(self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words(text))
-            for i in range(max(1, len(ids) - width + 1) if ids else 0):
-                self.owners[ids[i:i + width]].add(item_id)
+            found = words(text)
+            if found:
+                parts.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in found] + [0] * width, np.int32))
+                begins.append(np.arange(at, at + max(1, len(found) - width + 1), dtype=np.int32))
+                owners.append(np.full(len(begins[-1]), name_of.get(item_id, -1), np.int32))
+                at += len(parts[-1])
         self.base = len(self.vocabulary) + 1
+        self.width = width
+        self.words, begin, owner = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in (parts, begins, owners))
+        _, first, same = np.unique(self._classes()[begin], return_index=True, return_inverse=True)
+        self.begin = begin[first]
+        pairs = np.unique(same[owner >= 0] * np.int64(len(self.names)) + owner[owner >= 0])
+        self.owners = (pairs % max(1, len(self.names))).astype(np.int32)
+        self.owners_from = np.searchsorted(pairs, np.arange(len(first) + 1) * np.int64(len(self.names)))
+        places = self.begin[:, None] + np.arange(width, dtype=np.int32)
+        self.lengths = (self.words[places] > 0).sum(1).astype(np.int32)
+
+    def _classes(self) -> np.ndarray:
+        """Equal numbers for places where the same ``width`` words follow: runs of doubled length, then two that overlap."""
+        classes, length = self.words.astype(np.int64), 1
+        while length < self.width:
+            step = min(length, self.width - length)
+            after = np.append(classes[step:], np.zeros(min(step, len(classes)), np.int64))
+            classes = np.unique(classes * (after.max(initial=0) + 1) + after, return_inverse=True)[1]
+            length += step
+        return classes
 
     def shingles(self, ids: np.ndarray) -> np.ndarray:
         """A number for each word and its successor; -1 where either is no benchmark word."""
-        return np.where((ids[:-1] >= 0) & (ids[1:] >= 0), ids[:-1] * self.base + ids[1:], -1)
+        return np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] * np.int64(self.base) + ids[1:], -1)
 
     def all_shingles(self) -> np.ndarray:
-        return np.unique([a * self.base + b for w in self.owners for a, b in zip(w, w[1:])]).astype(np.int64)
-
-    def order(self, counts: dict[int, int]) -> None:
-        """Choose every window's rarest shingle by the corpus counts and sort windows by it."""
-        rows = []
-        for window in self.owners:
-            codes = [a * self.base + b for a, b in zip(window, window[1:])]
-            if codes:
-                at = min(range(len(codes)), key=lambda i: (counts.get(codes[i], 0), codes[i]))
-                rows.append((codes[at], at, window))
-        rows.sort()
-        self.single = {w[0]: w for w in self.owners if len(w) == 1}
-        self.windows = [w for _, _, w in rows]
-        self.offsets = np.array([at for _, at, _ in rows], np.int64)
-        self.lengths = np.array([len(w) for w in self.windows], np.int64)
-        width = max(map(len, self.windows), default=1)
-        self.matrix = np.full((len(rows), width), -1, np.int64)
-        for i, w in enumerate(self.windows):
-            self.matrix[i, :len(w)] = w
-        self.keys, self.first = np.unique(np.array([c for c, _, _ in rows], np.int64), return_index=True)
-        self.last = np.append(self.first[1:], len(rows)).astype(np.int64)
+        codes = np.unique(self.shingles(self.words))
+        return codes[codes >= 0]
+
+    def order(self, known: np.ndarray, counts: np.ndarray) -> None:
+        """Choose every window's rarest shingle by the corpus counts of all shingles, and group windows by it."""
+        rank = np.empty(len(known) + 1, np.int32)
+        rank[np.lexsort((known, counts))] = np.arange(len(known))
+        rank[-1] = len(known)  # no shingle
+        codes = np.append(self.shingles(self.words), -1) if len(self.words) else np.zeros(0, np.int64)
+        ranks = rank[np.where(codes >= 0, np.searchsorted(known, codes), len(known))]
+        best, offsets = np.full(len(self.begin), len(known), np.int32), np.zeros(len(self.begin), np.int32)
+        for k in range(self.width - 1):
+            here = np.where(k + 1 < self.lengths, ranks[self.begin + k], len(known))
+            offsets[here < best] = k
+            best = np.minimum(best, here)
+        pairs = np.flatnonzero(self.lengths > 1)
+        prefixes = codes[self.begin[pairs] + offsets[pairs]]
+        by_prefix = np.argsort(prefixes, kind="stable")
+        self.grouped, self.offsets = pairs[by_prefix].astype(np.int32), offsets
+        self.keys, self.first = np.unique(prefixes[by_prefix], return_index=True)
+        self.last = np.append(self.first[1:], len(pairs)).astype(np.int64)
+        single = np.flatnonzero(self.lengths == 1)
+        self.single = dict(zip(self.words[self.begin[single]].tolist(), single.tolist()))
 
     def numbered(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts in a row, -1 for other words and after each text; word counts."""
+        """Word numbers of all texts in a row, 0 for other words and after each text; word counts."""
         parts, sizes, get = [], [], self.vocabulary.get
         for text in texts:
             found = words(text)
             sizes.append(len(found))
-            parts.append(np.fromiter(map(get, found, repeat(-1)), np.int64, len(found)))
-            parts.append(np.full(1, -1, np.int64))
+            parts.append(np.fromiter(map(get, found, repeat(0)), np.int64, len(found)))
+            parts.append(np.zeros(1, np.int64))
         return np.concatenate(parts) if parts else np.zeros(0, np.int64), np.array(sizes, np.int64)
 
     def find(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +117,12 @@ class Windows:
         same = self.keys[slots] == codes[places]
         places, slots = places[same], slots[same]
         each = self.last[slots] - self.first[slots]
-        window = np.repeat(self.first[slots] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        window = self.grouped[np.repeat(self.first[slots] - np.cumsum(each) + each, each) + np.arange(each.sum())]
         start = np.repeat(places, each) - self.offsets[window]
         inside = (start >= 0) & (start + self.lengths[window] <= len(ids))
         start, window = start[inside], window[inside]
-        for k in range(self.matrix.shape[1]):
-            wanted = self.matrix[window, k]
-            good = (wanted < 0) | (ids[np.minimum(start + k, len(ids) - 1)] == wanted)
+        for k in range(self.width):
+            good = (k >= self.lengths[window]) | (ids[np.minimum(start + k, len(ids) - 1)] == self.words[self.begin[window] + k])
             start, window = start[good], window[good]
         return start, window
 
@@ -106,18 +133,19 @@ class Windows:
         start, window = self.find(ids)
         out = [{"n_words": int(n), "hit_words": [], "items": []} for n in sizes]
         hits, items = defaultdict(set), defaultdict(set)
+        owners = lambda w: self.owners[self.owners_from[w]:self.owners_from[w + 1]].tolist()
         for s, w, d in zip(start.tolist(), window.tolist(), (np.searchsorted(begins, start, "right") - 1).tolist()):
             at = s - int(begins[d])
-            hits[d].update(range(at, at + len(self.windows[w])))
-            items[d] |= self.owners[self.windows[w]]
+            hits[d].update(range(at, at + int(self.lengths[w])))
+            items[d].update(owners(w))
         if self.single:
             for s in np.flatnonzero(np.isin(ids, list(self.single))).tolist():
                 d = int(np.searchsorted(begins, s, "right")) - 1
                 hits[d].add(s - int(begins[d]))
-                items[d] |= self.owners[self.single[int(ids[s])]]
+                items[d].update(owners(self.single[int(ids[s])]))
         for d in hits:
             out[d]["hit_words"] = sorted(hits[d])
-            out[d]["items"] = sorted(x for x in items[d] if x is not None)
+            out[d]["items"] = [self.names[i] for i in sorted(items[d])]
         return out
 
 
@@ -125,9 +153,10 @@ _FOUND = "struct<n_words:bigint,hit_words:array<int>,items:array<string>>"
 _FOUND_ARROW = pa.struct([("n_words", pa.int64()), ("hit_words", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
 
 
-def _shingle_counts(docs: DataFrame, text: str, windows: Windows) -> dict[int, int]:
-    """How often each shingle of the windows occurs in the corpus; at most as many rows as the block has shingles."""
-    shared = docs.sparkSession.sparkContext.broadcast((windows, windows.all_shingles()))
+def _shingle_counts(docs: DataFrame, text: str, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the windows and how often each occurs in the corpus."""
+    shingles = windows.all_shingles()
+    shared = docs.sparkSession.sparkContext.broadcast((windows, shingles))
 
     def count(batches):
         own, known = shared.value
@@ -145,7 +174,9 @@ def _shingle_counts(docs: DataFrame, text: str, windows: Windows) -> dict[int, i
         yield pa.RecordBatch.from_arrays([pa.array(known[seen]), pa.array(total[seen])], ["code", "n"])
 
     rows = docs.select(F.col(text).cast("string")).mapInArrow(count, "code bigint, n bigint")
-    return {r["code"]: r["n"] for r in rows.groupBy("code").agg(F.sum("n").alias("n")).collect()}
+    found, counts = rows.groupBy("code").agg(F.sum("n").alias("n")).toArrow(), np.zeros(len(shingles), np.int64)
+    counts[np.searchsorted(shingles, found["code"].to_numpy())] = found["n"].to_numpy()
+    return shingles, counts
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -165,7 +196,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         windows = Windows([tuple(r) for r in own.collect()], width)
-        windows.order(_shingle_counts(docs, text, windows))
+        windows.order(*_shingle_counts(docs, text, windows))
         shared = docs.sparkSession.sparkContext.broadcast(windows)
 
         @F.arrow_udf(_FOUND)
@@ -192,7 +223,7 @@ def is_contaminated(percent: int = 5) -> F.Column:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 5) -> DataFrame:
     """The documents, in their own columns, that are not contaminated."""
-    marked = benchmark_hits(docs.select(F.struct("*").alias("row"), F.col("text").alias("text")), benchmark)
+    marked = benchmark_hits(with_small_batches(docs).select(F.struct("*").alias("row"), F.col("text").alias("text")), benchmark)
     return marked.where(~is_contaminated(percent)).select("row.*")
 
 

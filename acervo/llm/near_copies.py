@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from acervo.llm.words import folded
 from acervo.operators.components import connected_components
-from acervo.session import sent_if_small, stored
+from acervo.session import sent_if_small, stored, with_small_batches
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -255,9 +255,12 @@ def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one that names the group."""
-    classes = stored(near_copy_classes(docs).where("doc_id = class_id").select("doc_id").distinct(), "kept")
-    return docs.join(sent_if_small(classes), "doc_id", "left_semi")
+    """``docs`` with one document of each group of near copies: the one that names the group.
+
+    Keys are taken to be unique: rows that share one stay or go together.  Rows without a key all stay.
+    """
+    classes = stored(near_copy_classes(with_small_batches(docs)).where("doc_id = class_id").select("doc_id").distinct(), "kept")
+    return docs.join(sent_if_small(classes), "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def near_copy_report(spark, folder: str) -> DataFrame:

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acervo.session import with_small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -174,7 +176,7 @@ def masked(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text stays null.  Each row is treated alone; other columns pass through.
     """
-    weights = trained(docs, text)
+    weights = trained(with_small_batches(docs), text)
 
     @F.arrow_udf("string")
     def mask(column: pa.Array) -> pa.Array:

@@ -24,6 +24,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acervo.session import with_small_batches
+
 SPACE = "▁"
 # Letters and digits without superscripts; other characters.  A stretch is a run of either kind with the spaces before it.
 _ALNUM, _OTHER = r"[^\W_¹²³]", rf"(?:[^\w{SPACE}]|[_¹²³])"
@@ -155,7 +157,7 @@ def decoded(ids: Column | str, model_file: str) -> Column:
 
 def tokenized(docs: DataFrame, model_file: str | None = None, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in column ``ids``, which replaces one of that name."""
-    return docs.withColumn(ids, encoded(text, model_file or default_model()))
+    return with_small_batches(docs).withColumn(ids, encoded(text, model_file or default_model()))
 
 
 def token_digests(spark, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acervo.llm.words import words
+from acervo.session import with_small_batches
 
 BUCKETS = 1 << 17
 SAMPLE = 2000
@@ -148,7 +149,7 @@ def toxicity(docs: DataFrame, model: Model, text: str = "text") -> Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` whose score is below the threshold; repeated rows are judged alike."""
-    return docs.where(toxicity(docs, trained(docs, labels)) < threshold)
+    return with_small_batches(docs).where(toxicity(docs, trained(docs, labels)) < threshold)
 
 
 def toxicity_report(spark, folder: str) -> DataFrame:
