@@ -341,3 +341,16 @@ def test_archives_of_pages_full_of_record_heads(spark):
     pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id bigint, url string, html string").coalesce(1)
     rows = archives.read_archives(archives.write_archives(pages, new_run_dir(spark, "warc"))).collect()
     assert sorted(r["payload"].decode() for r in rows) == sorted(html)
+
+
+def test_rows_without_a_key_are_no_near_copies(spark):
+    text = prose(60, 4)
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text), (None, None)], "doc_id bigint, text string")
+    kept = near_copies.without_near_copies(docs).collect()
+    assert len(kept) == 3 and [r["doc_id"] for r in kept].count(None) == 2
+
+
+def test_empty_benchmark_and_documents(spark):
+    docs, benchmark = table(spark, ODD_TEXTS), spark.createDataFrame([("a", prose(20, 1))], "item_id string, text string")
+    assert decontamination.decontaminated(docs, benchmark.limit(0)).count() == len(ODD_TEXTS)
+    assert decontamination.decontaminated(docs.limit(0), benchmark).count() == 0
