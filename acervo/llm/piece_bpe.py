@@ -57,11 +57,21 @@ class PieceEncoder:
             elif not (m.is_control(i) or m.is_unknown(i)):
                 self.ids[piece], self.scores[piece] = i, m.get_score(i)
         self.pieces = {i: piece for piece, i in self.ids.items()}
+        self.lengths = {i: len(piece) for i, piece in self.pieces.items()}
         self.automaton = ahocorasick.Automaton()
+        self.halves: dict[str, list[str]] = {}  # what the last merge of a piece joins
         for piece, i in self.ids.items():
-            if self.merged(piece) == [piece]:
-                self.automaton.add_word(piece, (i, len(piece)))
+            parts = self.merged(piece, 2)
+            if len(parts) <= 2:
+                self.automaton.add_word(piece, i)
+            if len(parts) == 2:
+                self.halves[piece] = parts
         self.automaton.make_automaton()
+        # Pieces whose scores don't tell the order of their merges, such as runs of spaces with equal scores.
+        self.unordered: set[str] = set()
+        for piece in sorted(self.halves, key=len):
+            if any(x in self.unordered or x in self.halves and self.scores[x] <= self.scores[piece] for x in self.halves[piece]):
+                self.unordered.add(piece)
         inside = "\n".join(self.ids)
         cut = not re.search(_CROSSING, inside)
         self.stretches = re.compile(_STRETCH if cut else "(?s).+").findall
@@ -69,10 +79,10 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """The characters of a short text after all merges, best score first, then leftmost."""
+    def merged(self, text: str, least: int = 1) -> list[str]:
+        """The characters of a short text after merges, best score first, then leftmost, down to ``least`` parts."""
         parts, scores = list(text), self.scores
-        while len(parts) > 1:
+        while len(parts) > least:
             best, at = max((scores.get(parts[i] + parts[i + 1], -np.inf), -i) for i in range(len(parts) - 1))
             if best == -np.inf:
                 break
@@ -82,22 +92,36 @@ class PieceEncoder:
     def stays_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of both pieces gives just these two again."""
         a, b = self.pieces[left], self.pieces[right]
-        return self.merged(a + b) == [a, b]
+        if a in self.unordered or b in self.unordered:
+            return self.merged(a + b) == [a, b]
+        # Go back in time from the whole pieces: at each step, would the parts at the border have merged next?
+        scores, halves = self.scores, self.halves
+        next_a = next_b = -np.inf
+        while True:
+            across = scores.get(a + b)
+            if across is not None and across > next_a and across >= next_b:
+                return False
+            if a in halves and (b not in halves or scores[a] < scores[b]):
+                next_a, a = scores[a], halves[a][1]
+            elif b in halves:
+                next_b, b = scores[b], halves[b][0]
+            else:
+                return True
 
     def stretch(self, text: str) -> bytes:
         """Ids of a stretch, as bytes of 32-bit integers, from the table of last tokens."""
-        last: list[tuple[int, int] | None] = [None] * len(text)  # None: a character without a piece
-        follows = self.follows
-        for end, token in self.automaton.iter(text):
+        last: list[int | None] = [None] * len(text)  # None: a character without a piece
+        follows, lengths = self.follows, self.lengths
+        for end, piece in self.automaton.iter(text):
             if last[end] is None:
-                piece, length = token
-                if length > end or (left := last[end - length]) is None or follows(left[0], piece):
-                    last[end] = token
+                before = end - lengths[piece]
+                if before < 0 or (left := last[before]) is None or follows(left, piece):
+                    last[end] = piece
         out, end = array("i"), len(text) - 1
         while end >= 0:
-            if token := last[end]:
-                out.append(token[0])
-                end -= token[1]
+            if (piece := last[end]) is not None:
+                out.append(piece)
+                end -= lengths[piece]
             else:
                 out.extend(self.bytes.get(b, self.model.unk_id()) for b in reversed(text[end].encode()))
                 end -= 1
