@@ -61,6 +61,23 @@ def pending_resources(resources: DataFrame, ledger: DataFrame, force: bool = Fal
     return resources.join(done, ["dataset", "resource_id"], "left_anti").select(*resources.columns)
 
 
+def audit(resources: DataFrame, ledger: DataFrame, landed: DataFrame) -> DataFrame:
+    """What a sync never notices, for each resource that is listed, recorded or landed.
+
+    ``renamed``: none of its listed names is the recorded one.  ``changed``: a file is newer than its last load.
+    """
+    key = ["dataset", "resource_id"]
+    recorded = ledger.dropDuplicates(key).select(*key, "resource_name", "downloaded_at")
+    same_name = F.coalesce(F.col("name"), F.lit("")).eqNullSafe(F.col("resource_name"))
+    names = resources.join(recorded, key, "left").groupBy(*key).agg(F.max(same_name).alias("same_name"))
+    files = landed.groupBy(*key).agg(F.max("modified_at").alias("modified_at"))
+    both = names.join(recorded, key, "full").join(files, key, "full")
+    listed, known = F.col("same_name").isNotNull(), F.col("downloaded_at").isNotNull()
+    return both.select(*key, listed.alias("listed"), known.alias("recorded"), F.col("modified_at").isNotNull().alias("landed"),
+                       (listed & known & ~F.coalesce("same_name", F.lit(False))).alias("renamed"),
+                       F.coalesce(F.col("modified_at") > F.col("downloaded_at"), F.lit(False)).alias("changed"))
+
+
 def reset_ledger(ledger: DataFrame, dataset: str | None = None) -> DataFrame:
     """The ledger without one dataset's rows; with no dataset, without any row."""
     if dataset is None or dataset == "":

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acervo.functions.lists import listed, without_leading_zeros
+from acervo.session import sent_if_small, stored
 
 CITATION = r"^.* - (.+) ([0-9]+)-[A-Z]{2}\z"
 SIMILAR = r"^(.+) ([0-9]+) [A-Z]{2} [0-9]{8}\z"
@@ -56,3 +57,27 @@ def cited_cases(decisions: DataFrame) -> DataFrame:
     places = counts.groupBy("cited_by").agg(F.count(F.lit(1)).alias("cases")).select(
         "cited_by", (1 + F.coalesce(F.sum("cases").over(above), F.lit(0))).alias("position"))
     return counts.join(F.broadcast(places), "cited_by").select("position", "sigla_classe", "numero", "cited_by", "similar_in", "stored")
+
+
+def cited_together(decisions: DataFrame, most: int = 5) -> DataFrame:
+    """For every cited case the ``most`` others with the greatest overlap of the decisions that cite them.
+
+    ``together`` counts the decisions that cite both, ``overlap`` is its share of those that cite either.
+    Ties go to the smaller class and number.  A decision gives each pair it cites once, and pairs
+    are counted before the shuffle.
+    """
+    cited = stored(mentions(decisions).select(F.array_sort("cited").alias("cited")).where("size(cited) > 0"), "cited")
+    counts = stored(cited.select(F.explode("cited").alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("n")), "citations")
+    firsts = cited.select("cited", F.posexplode("cited").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.expr("slice(cited, at + 2, size(cited))")).alias("b"))
+    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
+
+    known = sent_if_small(counts)
+    scored = together.join(known, "a").join(known.select(F.col("a").alias("b"), F.col("n").alias("m")), "b").withColumn(
+        "overlap", F.col("together") / (F.col("n") + F.col("m") - F.col("together")))
+    both_ways = scored.select("together", "overlap", F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    # Each task keeps its best rows of a case before the shuffle, so a case cited with very many others is no hot key.
+    best = Window.partitionBy("a").orderBy(F.col("overlap").desc(), "b")
+    return both_ways.withColumn("position", F.row_number().over(best)).where(F.col("position") <= most).select(
+        "a.sigla_classe", "a.numero", "position", F.col("b.sigla_classe").alias("related_classe"),
+        F.col("b.numero").alias("related_numero"), "together", "overlap")

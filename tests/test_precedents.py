@@ -4,7 +4,7 @@ import collections
 import json
 import re
 
-from acervo.operators.precedents import cited_cases
+from acervo.operators.precedents import cited_cases, cited_together, mentions
 from acervo.operators.statutes import statute_counts
 from acervo.plans import analysis_jobs
 
@@ -71,3 +71,32 @@ def test_statutes_of_a_folder(spark, sf_small):
                 found |= {(name, a.lstrip("0") or "0") for a in re.findall("ART:([0-9]+)", e)} or {(name, None)}
         want.update(found)
     assert want and {(r.statute, r.article): r.decisions for r in analysis_jobs.cited_statutes(spark, sf_small).collect()} == want
+
+
+def _related(cited, most=5):
+    counts, pairs = collections.Counter(), collections.defaultdict(collections.Counter)
+    for cases in cited:
+        counts.update(cases)
+        for a in cases:
+            pairs[a].update(cases - {a})
+    out = []
+    for a, others in pairs.items():
+        best = sorted((-n / (counts[a] + counts[b] - n), b, n) for b, n in others.items())[:most]
+        out += [(*a, i, *b, n, -overlap) for i, (overlap, b, n) in enumerate(best, 1)]
+    return sorted(out)
+
+
+def test_cases_cited_together(spark, sf_small):
+    table = spark.read.parquet(f"{sf_small}/linked_decisions.parquet")
+    cited = [{tuple(c) for c in r.cited} for r in mentions(table).select("cited").collect()]
+    want = _related(cited)
+    assert want and sorted(map(tuple, analysis_jobs.related_precedents(spark, sf_small).collect())) == want
+
+
+def test_one_case_is_cited_with_all_others(spark):
+    texts = [f"A - REsp 1-SP\nB - HC {i % 40}-SP\nC - REsp 1-RJ" for i in range(100)] + ["A - HC 7-SP", "", None]
+    table = spark.createDataFrame([(i, "REsp", "9", t, "") for i, t in enumerate(texts)],
+                                  "id long, sigla_classe string, numero_processo string, jurisprudencia_citada string, acordaos_similares string")
+    cited = [{("REsp", "1"), ("HC", str(i % 40))} for i in range(100)] + [{("HC", "7")}]
+    assert sorted(map(tuple, cited_together(table).collect())) == _related(cited)
+    assert cited_together(table.where("false")).collect() == []
