@@ -5,6 +5,7 @@ from collections import defaultdict
 from acervo.functions.text import query_tokens
 from acervo.operators import index as IX
 from acervo.schema import INDEXED_FIELDS
+from acervo.session import new_run_dir
 from tests.corpus import small_corpus
 
 
@@ -34,3 +35,11 @@ def test_stored_postings_hold_every_position_in_the_order_of_terms(spark):
     assert sorted(rows) == _expected(corpus) and ("dano", "5", "ementa", [0, 1, 4]) in rows
     assert sorted(tuple(r) for r in IX.postings(corpus).collect()) == _expected(corpus)
     assert IX.postings_by_term(corpus.limit(0)).isEmpty()
+
+
+def test_an_index_made_from_text_equals_one_made_from_postings(spark):
+    corpus, out = small_corpus(spark), new_run_dir(spark, "index-test")
+    made = IX.index_decisions(corpus, f"{out}/text", with_info=True)
+    from_postings = IX.write_index(IX.postings(corpus), IX.doc_lengths(corpus), f"{out}/postings", IX.doc_info(corpus))
+    for name, path in made.items():
+        assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, spark.read.parquet(from_postings[name]).collect()))
