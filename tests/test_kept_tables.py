@@ -5,6 +5,8 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from acervo.operators import index as IX
 from acervo.operators import kept_index
 from acervo.operators import search as S
@@ -12,6 +14,8 @@ from acervo.operators.kept_index import KeptIndex
 from acervo.plans.ingest_jobs import run_sync
 from acervo.schema import LANDED_SCHEMA
 from acervo.session import new_run_dir
+from acervo.sources import buckets
+from acervo.sources.buckets import BucketedTable
 from acervo.streaming import ingest_stream as IS
 from tests.corpus import small_corpus
 
@@ -90,3 +94,28 @@ def test_a_resource_with_a_broken_file_in_any_batch_stays_pending(spark):
                                      f"{base}/tables", f"{base}/checkpoint", ())
         assert [r.resource_id for r in state.latest("sync_state").collect()] == ["b"]
         assert IS.final_store(state).count() == 8
+
+
+def test_a_change_writes_only_its_rows_until_a_bucket_has_many_layers(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MOST_LAYERS", 3)
+    base, store = new_run_dir(spark, "layers-test"), small_corpus(spark)
+    table, written = BucketedTable.create(store, f"{base}/0", f"{base}/v0"), []
+    for i in range(1, 4):
+        changed = store.where("id IN ('1', '2')").withColumn("ementa", F.lit(f"Texto {i}"))
+        table.upserted(changed, f"{base}/{i}", f"{base}/v{i}")
+        table = BucketedTable.open(spark, f"{base}/v{i}", store.schema)
+        written.append(spark.read.parquet(f"{base}/{i}").count())
+        assert _same(table.rows(), store.where("id NOT IN ('1', '2')").unionByName(changed))
+        assert {r.ementa for r in table.around(changed).where("id = '1'").collect()} == {f"Texto {i}"}
+    assert written[:2] == [2, 2] and max(map(len, table.folders.values())) == 1
+
+
+def test_replaced_entries_are_masked_without_shuffling_the_old_ones(spark):
+    base, store = new_run_dir(spark, "mask-test"), small_corpus(spark)
+    index = KeptIndex(spark).extended(store, f"{base}/0").extended(store.where("id = '1'"), f"{base}/1")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were many
+    try:
+        assert "Exchange hashpartitioning" not in index.postings()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
