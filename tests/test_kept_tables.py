@@ -119,3 +119,29 @@ def test_replaced_entries_are_masked_without_shuffling_the_old_ones(spark):
         assert "Exchange hashpartitioning" not in index.postings()._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_whole_store_is_put_into_buckets_by_the_tasks_that_read_it(spark):
+    base = new_run_dir(spark, "unshuffled-test")
+    rows = spark.range(600).select(F.col("id").cast("string").alias("id"), F.lit("Texto").alias("ementa")).repartition(3)
+    table = BucketedTable.create(rows, f"{base}/0", f"{base}/v0")
+    assert len(glob.glob(f"{base.removeprefix('file:')}/0/bucket=0/*.parquet")) == 3
+    assert _same(table.rows(), rows)
+
+
+def test_a_large_store_and_segment_stay_when_small_changes_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MOST_LAYERS", 3)
+    monkeypatch.setattr(kept_index, "MOST_SEGMENTS", 3)
+    base = new_run_dir(spark, "large-base-test")
+    store = spark.range(900).select(F.col("id").cast("string").alias("id"), *[F.lit("Dano moral").alias(f) for f in IX.INDEXED_FIELDS],
+                                    *[F.lit("").alias(c) for c in IX.DOC_INFO_COLUMNS]).localCheckpoint()
+    table = BucketedTable.create(store, f"{base}/s0", f"{base}/v0")
+    index = KeptIndex(spark).extended(store, f"{base}/i0")
+    for i in range(1, 7):
+        changed = store.where(f"id IN ('1', '{i}', '90{i}')").withColumn("ementa", F.lit(f"Texto {i}"))
+        table = table.upserted(changed, f"{base}/s{i}", f"{base}/v{i}")
+        index = index.extended(changed, f"{base}/i{i}")
+        store = store.join(changed, "id", "left_anti").unionByName(changed).localCheckpoint()
+    assert {f[0].split("/bucket")[0] for f in table.folders.values()} == {f"{base}/s0"} and max(map(len, table.folders.values())) <= 3
+    assert index.segments[0] == f"{base}/i0" and len(index.segments) <= 3
+    assert _same(table.rows(), store) and _same(index.postings(), IX.postings(store)) and _same(index.info(), IX.doc_info(store))

@@ -37,6 +37,13 @@ def test_stored_postings_hold_every_position_in_the_order_of_terms(spark):
     assert IX.postings_by_term(corpus.limit(0)).isEmpty()
 
 
+def test_postings_are_ordered_within_tasks_without_a_shuffle(spark):
+    corpus = small_corpus(spark).coalesce(1)
+    assert _exchanges(IX.postings_by_task(small_corpus(spark))) == 0
+    rows = [tuple(r) for r in IX.postings_by_task(corpus).collect()]
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows) and sorted(rows) == _expected(corpus)
+
+
 def test_an_index_made_from_text_equals_one_made_from_postings(spark):
     corpus, out = small_corpus(spark), new_run_dir(spark, "index-test")
     made = IX.index_decisions(corpus, f"{out}/text", with_info=True)
