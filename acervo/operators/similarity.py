@@ -5,17 +5,15 @@ tokens; ementas with fewer than 5 tokens are left out.  Two decisions are
 near copies when the Jaccard similarity of their shingle sets is at least the
 threshold.
 
-1. Decisions with identical shingle sets are collapsed to one representative
-   (a fingerprint of the sorted set), so large groups of exact copies cost one
-   signature, not one per copy.
-2. Each representative gets ``bands * rows`` MinHash values, computed as one
-   grouped aggregation over its exploded shingle hashes (code-generated
-   ``min`` aggregates; every decision is one input row, so the map side
-   completes each group).
+1. Each decision gets ``bands * rows`` MinHash values in the task that reads it.
+   Only a key for each band and a fingerprint of the shingle set are kept.
+2. Decisions with identical shingle sets are collapsed to one representative,
+   so large groups of exact copies are compared once, not once per copy.
 3. Representatives sharing a band bucket become candidates; every candidate's
    Jaccard similarity is then computed from the two sets of 64-bit shingle
    hashes (exact up to hash collisions), so no reported pair is below the
-   threshold.  With 20 bands of 5 rows a pair
+   threshold.  Shingle sets are made again for candidates alone, so those of other
+   decisions are never stored or shuffled.  With 20 bands of 5 rows a pair
    at similarity 0.8 becomes a candidate with probability above 0.999.
 4. Pairs are expanded back to the member decisions, and members of one exact
    group pair with each other at similarity 1.
@@ -23,11 +21,15 @@ threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions.text import tokens
-from acervo.session import work_dir
+from acervo.session import sent_if_small, stored, with_small_batches
 
 # Largest prime below 2^31 keeps (a * h + b) inside a signed 64-bit long for 31-bit h.
 _PRIME = 2147483647
@@ -54,34 +56,58 @@ def _coefficients(n: int, seed: int = 7) -> list[tuple[int, int]]:
     return [(rnd.randrange(1, _PRIME), rnd.randrange(0, _PRIME)) for _ in range(n)]
 
 
+def _modulo_prime(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2^62 modulo 2^31 - 1, by adding up their halves; multiples of it may stay the prime itself."""
+    for _ in range(2):
+        x = (x & _PRIME) + (x >> 31)
+    return x
+
+
+def _hashed_sets(decisions: DataFrame, width: int) -> DataFrame:
+    """(id, shingles): the shingles as sorted distinct 64-bit hashes."""
+    hashes = F.array_sort(F.array_distinct(F.transform("shingles", lambda x: F.xxhash64(x))))
+    return shingle_sets(decisions, width).select("id", hashes.alias("shingles"))
+
+
+def _sketches(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """(id, fp, n, keys): a fingerprint and the size of each shingle set, and its key in every band."""
+    coefficients = _coefficients(bands * rows)
+
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch["shingles"]
+            sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+            hashes, starts = lists.flatten().to_numpy(), np.cumsum(sizes) - sizes
+            low = hashes & _PRIME
+            least_of = np.stack([np.minimum.reduceat(_modulo_prime(a * low + b), starts) for a, b in coefficients], axis=1)
+            ends = pa.array(np.arange(batch.num_rows + 1) * len(coefficients), pa.int32())
+            # The hashes are evenly spread, so their sum, which wraps around, tells different sets apart.
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(np.add.reduceat(hashes, starts)), pa.array(sizes, pa.int32()),
+                 pa.ListArray.from_arrays(ends, pa.array(least_of.ravel()))], ["id", "fp", "n", "least"])
+
+    keys = F.array(*[F.xxhash64(*[F.col("least")[j * rows + r] for r in range(rows)]) for j in range(bands)])
+    return with_small_batches(sets).mapInArrow(least, "id string, fp long, n int, least array<long>").select("id", "fp", "n", keys.alias("keys"))
+
+
 def near_duplicates(decisions: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 20,
                     rows: int = 5) -> DataFrame:
     """(id_a, id_b, jaccard) for every pair with exact shingle Jaccard >= ``threshold``, id_a < id_b."""
-    # Shingles become sorted distinct 64-bit hashes, written once (checkpoint) so the text is
-    # tokenized a single time; every later step reads this compact table.
-    work_dir(decisions.sparkSession)
-    hashes = F.array_sort(F.array_distinct(F.transform("shingles", lambda x: F.xxhash64(x))))
-    sets = shingle_sets(decisions, width).select("id", hashes.alias("shingles"))
-    sets = sets.withColumn("_fp", F.xxhash64(F.col("shingles"))).withColumn("_n", F.size("shingles")).checkpoint()
-    groups = sets.groupBy("_fp", "_n").agg(F.min("id").alias("rep"))
-    members = sets.join(groups, ["_fp", "_n"]).select("id", "rep")
-    reps = sets.join(groups.select("rep"), sets["id"] == groups["rep"], "left_semi").select(
-        F.col("id").alias("rep"), "shingles")
-
-    hashed = reps.select("rep", F.explode("shingles").alias("s")).select(
-        "rep", F.col("s").bitwiseAND(F.lit(0x7FFFFFFF).cast("long")).alias("h"))
-    coeffs = _coefficients(bands * rows)
-    sig = hashed.groupBy("rep").agg(*[F.min((F.lit(a) * F.col("h") + F.lit(b)) % F.lit(_PRIME)).alias(f"m{k}")
-                                      for k, (a, b) in enumerate(coeffs)])
-    band_keys = F.array(*[F.struct(F.lit(j).alias("band"),
-                                   F.xxhash64(*[F.col(f"m{j * rows + r}") for r in range(rows)]).alias("key"))
-                          for j in range(bands)])
-    buckets = sig.select("rep", F.inline(band_keys))
+    sketches = stored(_sketches(_hashed_sets(decisions, width), bands, rows), "sketches")
+    # Equal sets have equal keys, so any of a group will do.
+    groups = stored(sketches.groupBy("fp", "n").agg(F.min("id").alias("rep"), F.first("keys").alias("keys")), "groups")
+    members = sketches.select("id", "fp", "n").join(groups.select("fp", "n", "rep"), ["fp", "n"]).select("id", "rep")
+    buckets = groups.select("rep", F.posexplode("keys").alias("band", "key"))
     left, right = buckets.alias("l"), buckets.alias("r")
     candidates = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
                            & (F.col("l.rep") < F.col("r.rep"))).select(
         F.col("l.rep").alias("a"), F.col("r.rep").alias("b")).distinct()
+    candidates = stored(candidates, "candidates")
 
+    compared = stored(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    reps = _hashed_sets(decisions.join(sent_if_small(compared), "id", "left_semi"), width).withColumnRenamed("id", "rep")
     sa, sb = reps.alias("sa"), reps.alias("sb")
     scored = (candidates.join(sa, F.col("a") == F.col("sa.rep")).join(sb, F.col("b") == F.col("sb.rep"))
               .select("a", "b", (F.size(F.array_intersect("sa.shingles", "sb.shingles"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.text import query_tokens
 from acervo.operators.classify import labelled, overall_majority, predict, train
+from acervo.operators import similarity
 from acervo.operators.similarity import near_duplicates
 from acervo.sources.tables import read_decisions
 
@@ -42,6 +43,17 @@ def test_near_duplicates_match_brute_force(spark, sf_small):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_only_candidates_have_their_shingle_sets_compared(spark, monkeypatch):
+    made, hashed_sets = [], similarity._hashed_sets
+    monkeypatch.setattr(similarity, "_hashed_sets", lambda decisions, width: made.append(decisions) or hashed_sets(decisions, width))
+    words = [f"palavra{i}" for i in range(200)]
+    texts = {"1": words, "2": [*words, "fim"], "3": words[::-1], "4": words[::2], "5": words[:4], "6": words}
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "id string, ementa string")
+    pairs = {(r.id_a, r.id_b) for r in near_duplicates(df).collect()}
+    assert pairs == {("1", "2"), ("1", "6"), ("2", "6")}
+    assert [sorted(r.id for r in d.collect()) for d in made] == [sorted(texts), ["1", "2"]]
+
+
 def test_class_fill_held_out_accuracy(spark, sf_small):
     rows = labelled(read_decisions(spark, sf_small)).withColumn("_r", F.rand(11))
     train_rows, held = rows.where("_r >= 0.2"), rows.where("_r < 0.2")
