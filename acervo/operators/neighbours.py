@@ -2,9 +2,9 @@
 
 Decisions are compared only inside their group, exactly.  A group is cut into blocks, and every pair of
 blocks is one task's work, so a judge with very many decisions is shared out among many tasks.  A
-task turns the terms of some hundred decisions at a time into a matrix and hands on the best few of each
-decision; pairs never become rows.  The work grows with the square of the largest group: a group
-of 100,000 decisions takes some ten minutes of one core.
+task multiplies matrices of the terms that many of its decisions have, adds the rarer terms only where two
+decisions share one, and hands on the best few of each decision; pairs never become rows.  The work
+grows with the square of the largest group.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from acervo.session import sent_if_small, stored
 
 BLOCK = 4096
 _ROWS = 512
+# Adding one shared term to one pair takes as long as this many pairs of a matrix product.
+_SHARED_COST = 200
 _DIGITS = 12
 
 
@@ -37,9 +39,9 @@ def term_weights(decisions: DataFrame, text: str = "ementa") -> DataFrame:
     idf = texts.where("term IS NOT NULL").select("term", F.log(F.lit(total["texts"] if total else 1) / F.col("texts")).alias("idf"))
     weighed = terms.join(sent_if_small(idf), "term").where("idf > 0").select("id", F.struct(
         F.xxhash64("term").alias("term"), (F.col("n") * F.col("idf")).alias("weight")).alias("t"))
-    vectors = weighed.groupBy("id").agg(F.sort_array(F.collect_list("t")).alias("t"))
-    length = F.sqrt(F.aggregate("t", F.lit(0.0), lambda s, t: s + t["weight"] * t["weight"]))
-    return vectors.withColumn("length", length).select(
+    vectors = weighed.groupBy("id").agg(F.sort_array(F.collect_list("t")).alias("t"),
+                                        F.sqrt(F.sum(F.col("t.weight") * F.col("t.weight"))).alias("length"))
+    return vectors.select(
         "id", F.col("t.term").alias("terms"), F.transform("t", lambda t: t["weight"] / F.col("length")).alias("weights"))
 
 
@@ -51,6 +53,9 @@ class _Block:
         self.ids = rows["id"].to_pylist()
         self.starts = np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
         self.terms, self.weights = terms.flatten().to_numpy(), weights.flatten().to_numpy()
+        self.rows = np.repeat(np.arange(len(self.ids)), np.diff(self.starts))
+        self.by_term = np.argsort(self.terms, kind="stable")
+        self.sorted_terms = self.terms[self.by_term]
 
     def part(self, at: int) -> slice:
         return slice(self.starts[at], self.starts[min(at + _ROWS, len(self.ids))])
@@ -66,15 +71,37 @@ class _Block:
         return out
 
 
+def _scores(left: _Block, at: int, right: _Block) -> np.ndarray:
+    """The similarity of up to 512 rows of ``left`` from ``at`` on to every row of ``right``."""
+    part, width = left.part(at), len(right.ids)
+    height = min(at + _ROWS, len(left.ids)) - at
+    vocabulary, code, own = np.unique(left.terms[part], return_inverse=True, return_counts=True)
+    first = np.searchsorted(right.sorted_terms, vocabulary)
+    met = np.searchsorted(right.sorted_terms, vocabulary, side="right") - first
+    shared = own * met  # pairs of rows that have the term
+    order = np.argsort(shared, kind="stable")
+    common = shared * _SHARED_COST > height * width
+    common[order[np.cumsum(shared[order]) > 2 * _ROWS * BLOCK]] = True  # bounds the memory for rarer ones
+
+    rare = ~common[code]
+    term, times = code[rare], met[code[rare]]
+    entry = right.by_term[np.arange(times.sum()) + np.repeat(first[term] - np.cumsum(times) + times, times)]
+    pair = np.repeat((left.rows[part][rare] - at) * width, times) + right.rows[entry]
+    out = np.bincount(pair, np.repeat(left.weights[part][rare], times) * right.weights[entry], height * width).astype(float).reshape(height, width)
+    if common.any():
+        matrix = left.matrix(at, vocabulary[common])
+        for b in range(0, width, _ROWS):
+            out[:, b:b + _ROWS] += matrix @ right.matrix(b, vocabulary[common]).T
+    return out.round(_DIGITS)
+
+
 def _best(left: _Block, right: _Block, k: int) -> tuple[list[str], list[str], list[float]]:
     """The ``k`` rows of ``right`` most similar to each row of ``left``, ties by id."""
     ids, found, scores = [], [], []
     for at in range(0, len(left.ids) if right.ids else 0, _ROWS):
-        vocabulary = np.unique(left.terms[left.part(at)])
-        own = left.matrix(at, vocabulary)
-        score = np.concatenate([own @ right.matrix(b, vocabulary).T for b in range(0, len(right.ids), _ROWS)], axis=1).round(_DIGITS)
+        score = _scores(left, at, right)
         if left is right:
-            score[np.arange(len(own)), at + np.arange(len(own))] = 0
+            score[np.arange(len(score)), at + np.arange(len(score))] = 0
         least = np.partition(score, -k, axis=1)[:, -k] if score.shape[1] > k else np.zeros(len(score))
         row, column = np.nonzero((score >= least[:, None]) & (score > 0))
         order = np.lexsort((column, -score[row, column], row))

@@ -1,10 +1,12 @@
 import collections
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from acervo.functions.text import query_tokens
-from acervo.operators.neighbours import similar_within
+from acervo.operators.neighbours import _Block, _scores, similar_within, term_weights
 
 
 @pytest.mark.parametrize("block", [4096, 4])
@@ -32,3 +34,20 @@ def test_similar_decisions_equal_brute_force(spark, sf_small, block):
         got[r.id].append((-round(r.similarity, 9), r.similar_id))
         assert r.position == len(got[r.id])
     assert dict(got) == {i: w for i, w in want.items() if w}
+
+
+def test_common_and_rare_terms_add_up_to_the_whole_similarity():
+    random = np.random.default_rng(3)
+    dense = random.random((1100, 900)) * (random.random((1100, 900)) < 0.6 / np.arange(1, 901))  # few terms are common
+    rows = [np.flatnonzero(r) for r in dense]
+    table = pa.table({"id": [f"{i:04d}" for i in range(1100)], "terms": pa.array([r.tolist() for r in rows], pa.list_(pa.int64())),
+                      "weights": pa.array([dense[i][r].tolist() for i, r in enumerate(rows)], pa.list_(pa.float64()))})
+    left, right = _Block(table.slice(0, 600)), _Block(table.slice(600))
+    for at in (0, 512):
+        assert np.allclose(_scores(left, at, right), dense[at:min(at + 512, 600)] @ dense[600:].T, atol=1e-11)
+
+
+def test_a_vector_is_measured_once_and_not_for_each_of_its_terms(spark):
+    texts = spark.createDataFrame([("1", "dano moral"), ("2", "dano material")], "id string, ementa string")
+    assert "aggregate(" not in term_weights(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.id: r.weights for r in term_weights(texts).collect()} == {"1": [1.0], "2": [1.0]}
