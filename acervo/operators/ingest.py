@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from acervo.operators.catalog import pending_resources, upsert_ledger
 from acervo.schema import DECISION_COLUMNS, LATER_COLUMNS, LIST_KEYS, RAW_FIELDS
-from acervo.session import sent_if_small
+from acervo.session import sent_if_small, stored
 from acervo.sources import landed as L
 
 MISSING_FILE = "missing_file"
@@ -106,7 +106,7 @@ def upsert_latest(stored: DataFrame, latest: DataFrame, ids: DataFrame | None =
 
 @dataclass
 class IngestPlan:
-    """The derived DataFrames of one ingest run (all lazy)."""
+    """The derived DataFrames of one ingest run (all lazy; ``store`` writes the new rows)."""
 
     resources: DataFrame     # pending resources: dataset, resource_id, position, name
     files: DataFrame         # their landed files, with content and load position
@@ -115,8 +115,10 @@ class IngestPlan:
     errors: DataFrame        # dataset, resource_id, path, member_name, error
     finished: DataFrame      # dataset, resource_id, resource_name
 
-    def store(self, stored: DataFrame) -> DataFrame:
-        return upsert_latest(stored, self.latest)
+    def store(self, current: DataFrame) -> DataFrame:
+        """The store after this run.  The new rows are written first, so that their ids can go to ``current``."""
+        latest = stored(self.latest, "batch")
+        return upsert_latest(current, latest, sent_if_small(latest.select("id")))
 
     def ledger(self, ledger: DataFrame, run_time) -> DataFrame:
         return upsert_ledger(ledger, self.finished, run_time)

@@ -7,13 +7,15 @@ import os
 
 from pyspark.sql import functions as F
 
+from acervo.operators import catalog as CT
 from acervo.operators import index as IX
 from acervo.operators import kept_index
 from acervo.operators import search as S
+from acervo.operators.ingest import plan_ingest
 from acervo.operators.kept_index import KeptIndex
 from acervo.plans.ingest_jobs import run_sync
 from acervo.schema import LANDED_SCHEMA
-from acervo.session import new_run_dir
+from acervo.session import new_run_dir, stored
 from acervo.sources import buckets
 from acervo.sources.buckets import BucketedTable
 from acervo.streaming import ingest_stream as IS
@@ -121,6 +123,21 @@ def test_replaced_entries_are_masked_without_shuffling_the_old_ones(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_a_merge_replaces_stored_rows_without_shuffling_the_store(spark):
+    landed = _files(spark, ("r1", "a.json", _record("1", "novo")))
+    catalog = CT.data_resources(CT.current_catalog(_listed(spark, "r1")))
+    store = stored(small_corpus(spark), "merge-test")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were many
+    try:
+        merged = plan_ingest(catalog, _ledger(spark), landed).store(store)
+        assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [r["ementa"] for r in merged.where("id = '1'").collect()] == ["novo"]
+    assert merged.count() == store.count()
+
+
 def test_a_whole_store_is_put_into_buckets_by_the_tasks_that_read_it(spark):
     base = new_run_dir(spark, "unshuffled-test")
     rows = spark.range(600).select(F.col("id").cast("string").alias("id"), F.lit("Texto").alias("ementa")).repartition(3)
